@@ -102,3 +102,8 @@ def build_listings(pages: DataFrame, policy: str = STRICT, dedup: bool = True,
     if not dedup:
         return flat
     return dedup_listings(flat.select(*BUILT_COLUMNS))
+
+
+def priced_first_arrivals(raw: DataFrame, order) -> DataFrame:
+    """Raw listing rows with the derived discount, keeping each id's first arrival by `order`."""
+    return dedup_listings(with_discount(raw), order=tuple(order))
