@@ -9,7 +9,7 @@ body is parsed, exploded and flattened in the same stage as the join, in the JVM
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resalelens.functions.numeric import cents, exact_ratio, to_money
+from resalelens.functions.numeric import cents, cents_long, exact_ratio, to_money
 from resalelens.functions.text import UNBRANDED, first_tag
 from resalelens.operators.dedup import dedup_listings
 from resalelens.operators.pages import MAX_PAGES, STRICT, accepted_pages, edges_of, parsed_body
@@ -27,10 +27,16 @@ BUILT_COLUMNS = ("listing_id", "title", "brand", "list_price", "price", "discoun
 def with_discount(df: DataFrame) -> DataFrame:
     """discount_pct = (list_price - price) / list_price * 100 to one decimal when list_price > 0,
     else 0; has_discount = price < list_price. A price rise gives a negative percentage."""
-    pct = exact_ratio((cents("list_price") - cents("price")) * 100, cents("list_price"), 1)
-    return (df.withColumn("discount_pct",
-                          F.when(F.col("list_price") > 0, pct).otherwise(F.lit(0).cast("decimal(18,1)")))
-            .withColumn("has_discount", F.col("price") < F.col("list_price")))
+    # Cents as columns first, so the quotient below reads them instead of recomputing.
+    staged = (df.withColumn("_lp", cents_long("list_price"))
+              .withColumn("_drop", F.try_multiply(F.try_subtract(F.col("_lp"), cents_long("price")),
+                                                  F.lit(100).cast("bigint"))))
+    pct = exact_ratio((cents("list_price") - cents("price")) * 100, cents("list_price"), 1,
+                      fast=(F.col("_drop"), F.col("_lp")))
+    return (staged.withColumn("discount_pct",
+                              F.when(F.col("list_price") > 0, pct).otherwise(F.lit(0).cast("decimal(18,1)")))
+            .withColumn("has_discount", F.col("price") < F.col("list_price"))
+            .drop("_lp", "_drop"))
 
 
 def is_product_node(node) -> F.Column:

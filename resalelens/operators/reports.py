@@ -9,7 +9,7 @@ aggregate, and top-k per group is a window Spark limits before the shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resalelens.functions.numeric import cents, exact_mean, exact_ratio
+from resalelens.functions.numeric import cents, cents_long, exact_mean, exact_ratio
 from resalelens.functions.scores import deal_score, price_band, simple_deal_score
 from resalelens.functions.text import is_branded, subcategory_label
 from resalelens.schemas import ARRIVAL
@@ -174,13 +174,21 @@ def with_subcategory_mean(listings: DataFrame) -> DataFrame:
              .agg(F.sum(cents("price")).alias("_sum"), F.count("price").alias("_cnt"))
              .withColumnRenamed("subcategory", "_slug"))
     joined = listings.join(stats, listings["subcategory"].eqNullSafe(stats["_slug"]), "inner").drop("_slug")
-    pc = cents("price") * F.col("_cnt")
+    # The shared terms in 64-bit arithmetic (NULL where they would overflow), computed once
+    # as columns so each output expression stays small enough for the JIT compiler.
+    joined = (joined.withColumn("_s_l", F.col("_sum").try_cast("bigint"))
+              .withColumn("_pc_l", F.try_multiply(cents_long("price"), F.col("_cnt"))))
+    joined = joined.withColumn("_gap_l", F.try_subtract(F.col("_pc_l"), F.col("_s_l")))
+    s, c, s_l, gap_l = F.col("_sum"), F.col("_cnt"), F.col("_s_l"), F.col("_gap_l")
+    pc = cents("price") * c
     return (joined
-            .withColumn("subcategory_avg", exact_ratio(F.col("_sum"), F.col("_cnt") * 100, 2))
-            .withColumn("price_gap", exact_ratio(pc - F.col("_sum"), F.col("_cnt") * 100, 2))
-            .withColumn("pct_vs_mean", exact_ratio((pc - F.col("_sum")) * 100, F.col("_sum"), 1))
-            .withColumn("price_band", price_band(pc, F.col("_sum")))
-            .drop("_sum", "_cnt"))
+            .withColumn("subcategory_avg", exact_ratio(s, c * 100, 2, fast=(s_l, c * 100)))
+            .withColumn("price_gap", exact_ratio(pc - s, c * 100, 2, fast=(gap_l, c * 100)))
+            .withColumn("pct_vs_mean", exact_ratio((pc - s) * 100, s, 1,
+                                                   fast=(F.try_multiply(gap_l, F.lit(100).cast("bigint")), s_l)))
+            .withColumn("price_band", F.coalesce(
+                F.when(gap_l.isNotNull(), price_band(F.col("_pc_l"), s_l)), price_band(pc, s)))
+            .drop("_sum", "_cnt", "_s_l", "_pc_l", "_gap_l"))
 
 
 def price_opportunities(listings: DataFrame, limit: int = 10) -> DataFrame:
