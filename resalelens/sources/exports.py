@@ -55,22 +55,24 @@ def _flag(v: Column) -> Column:
 def classify_lines(export_lines: DataFrame) -> DataFrame:
     """Every line with its file's header fields, its own fields and a kind:
     header, blank, rejected or listing."""
-    text = _strip_bom(F.col("line"))
     headers = (export_lines.where(F.col("line_no") == 1)
-               .select("file_name", _strip_bom(F.col("line")).alias("_header")))
-    lines = export_lines.select("file_name", "layout", "line_no", "line", text.alias("_text"))
+               .select("file_name", F.split(_strip_bom(F.col("line")), SEPARATOR, -1).alias("_header_fields")))
+    # Split each line once, in the scan stage, before it meets its file's header.
+    text = _strip_bom(F.col("line"))
+    lines = (export_lines.select("file_name", "layout", "line_no", "line", text.alias("_text"))
+             .select("*", split_fields(F.col("_text")).alias("_fields"),
+                     (F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit(""))))
+                     .alias("_quotes")))
     joined = lines.join(headers, "file_name", "left")
-    quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    header_fields = F.split(F.col("_header"), SEPARATOR, -1)
-    fields = split_fields(F.col("_text"))
+    header_text = F.array_join(F.col("_header_fields"), SEPARATOR)
     kind = (F.when(F.col("line_no") == 1, F.lit(HEADER))
             .when(F.col("_text").rlike(r"^\s*$"), F.lit(BLANK))
-            .when(F.col("_text") == F.col("_header"), F.lit(HEADER))
-            .when((quotes % 2 == 1) | F.col("_header").isNull(), F.lit(REJECTED))
-            .when(F.size(fields) != F.size(header_fields), F.lit(REJECTED))
+            .when(F.col("_text") == header_text, F.lit(HEADER))
+            .when((F.col("_quotes") % 2 == 1) | F.col("_header_fields").isNull(), F.lit(REJECTED))
+            .when(F.size("_fields") != F.size("_header_fields"), F.lit(REJECTED))
             .otherwise(F.lit(LISTING)))
-    return joined.select("file_name", "layout", "line_no", "line", header_fields.alias("_header_fields"),
-                         fields.alias("_fields"), kind.alias("kind"))
+    return joined.select("file_name", "layout", "line_no", "line", "_header_fields", "_fields",
+                         kind.alias("kind"))
 
 
 def _field(names) -> Column:
