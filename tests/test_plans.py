@@ -29,12 +29,19 @@ def test_page_limit_and_columns_reach_the_scan(spark, data_root):
     assert "LessThan(page,3)" in plan
 
 
+def _scanned_columns(df):
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    out = set()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName().startswith("Scan"):
+            out |= set(leaf.requiredSchema().fieldNames())
+    return out
+
+
 def test_overview_reads_only_its_columns(spark, data_root):
-    plan = _plan(q.market_overview(spark, f"{data_root}/sf0.01"))
-    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert set(schema[len("struct<"):-1].split(",")) == {
-        "price:decimal(18,2)", "discount_pct:decimal(18,2)", "has_discount:boolean", "free_shipping:boolean",
-        "is_used:boolean"}
+    df = q.market_overview(spark, f"{data_root}/sf0.01")
+    assert _scanned_columns(df) == {"price", "discount_pct", "has_discount", "free_shipping", "is_used"}
 
 
 def test_published_table_prunes_categories(spark, data_root):
