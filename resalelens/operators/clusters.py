@@ -20,11 +20,17 @@ def relist_links(listings: DataFrame) -> DataFrame:
             .distinct())
 
 
+def shared_links(links: DataFrame) -> DataFrame:
+    """Memberships of groups holding two or more ids; a group of one links nothing."""
+    shared = links.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return links.join(shared, "grp", "left_semi")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Component label (smallest listing_id) of every id in `links` (listing_id, grp)."""
     spark = links.sparkSession
     checkpoint_dir(spark)
-    links = links.checkpoint()
+    links = shared_links(links).checkpoint()
     labels = links.select("listing_id").distinct().withColumn("label", F.col("listing_id"))
     while True:
         group_min = (links.join(labels, "listing_id").groupBy("grp").agg(F.min("label").alias("glabel")))
