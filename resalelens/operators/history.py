@@ -142,3 +142,87 @@ def subcategory_price_trend_monthly(listings: DataFrame, runs: DataFrame) -> Dat
 def first_by_key(sights: DataFrame) -> DataFrame:
     """Sightings made unique by (listing_id, run_id) again after a union."""
     return first_by(sights, ["listing_id", "run_id"], ["category_ord", "page", "pos"])
+
+
+DROP_COLUMNS = ("listing_id", "run_id", "started_at", "prev_run_id", "prev_price", "price", "drop_pct",
+                "title", "brand", "subcategory", "store_path")
+
+
+def price_drops(listings: DataFrame, runs: DataFrame, min_drop_pct: int = 20) -> DataFrame:
+    """Alerts for buyers: listings whose current price fell by at least `min_drop_pct`
+    percent since their previous sighting.
+
+    The test is exact in decimals: (prev_price - price) * 100 >= prev_price * min_drop_pct,
+    with prev_price > 0. drop_pct is the fall as a percentage of the previous price, to one
+    decimal. The window per listing is bounded by its number of runs.
+    """
+    w = Window.partitionBy("listing_id").orderBy(*_run_order())
+    s = (sightings(listings, runs)
+         .withColumn("prev_run_id", F.lag("run_id").over(w))
+         .withColumn("prev_price", F.lag("price").over(w)))
+    fell = ((F.col("prev_price") - F.col("price")) * 100
+            >= F.col("prev_price") * F.lit(min_drop_pct).cast("decimal(18,0)"))
+    return (s.where(F.col("prev_run_id").isNotNull() & (F.col("prev_price") > 0) & F.col("price").isNotNull()
+                    & fell)
+            .withColumn("drop_pct", exact_ratio((cents("prev_price") - cents("price")) * 100,
+                                                cents("prev_price"), 1))
+            .select(*DROP_COLUMNS))
+
+
+def _sequenced_runs(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs that collected rows with a listing id, numbered 1, 2, ... in start order.
+
+    One row per run: the numbering window sees the run list only, never listing rows.
+    """
+    present = listings.where(F.col("listing_id").isNotNull()).groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (runs.select("run_id", "started_at").join(present, "run_id", "left_semi")
+            .select("run_id", "started_at", F.row_number().over(Window.orderBy(*_run_order())).alias("seq")))
+
+
+STORE_ACTIVITY_COLUMNS = ("store_path", "run_id", "started_at", "n_listings", "n_added", "n_removed",
+                          "n_repriced")
+
+
+def store_activity_by_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per store and run: listings it showed, added, removed and repriced since the run before.
+
+    Runs are taken in start order, counting only runs that collected rows. A listing is
+    added in a run when the store did not show it in the run before (in the first run
+    every listing is added); removed in a run when the store showed it in the run before
+    and not in this one; repriced when the store showed it in both at a different price
+    (NULL equals NULL). A listing moving between stores is removed from one and added to
+    the other. Each sighting looks only at its own listing's previous and next sightings,
+    so the per-listing window is bounded by the number of runs; the per-store counts are
+    partial aggregates, so a store holding a large share of all rows costs no single task.
+    """
+    seq = _sequenced_runs(listings, runs)
+    s = sightings(listings, runs).select("listing_id", "run_id", "store_path", "price")
+    w = Window.partitionBy("listing_id").orderBy("seq")
+    marked = (s.join(seq.select("run_id", "seq"), "run_id", "inner")
+              .withColumn("_prev_seq", F.lag("seq").over(w))
+              .withColumn("_prev_store", F.lag("store_path").over(w))
+              .withColumn("_prev_price", F.lag("price").over(w))
+              .withColumn("_next_seq", F.lead("seq").over(w))
+              .withColumn("_next_store", F.lead("store_path").over(w)))
+    kept_from_before = (F.col("_prev_seq").eqNullSafe(F.col("seq") - 1)
+                        & F.col("_prev_store").eqNullSafe(F.col("store_path")))
+    kept_into_next = (F.col("_next_seq").eqNullSafe(F.col("seq") + 1)
+                      & F.col("_next_store").eqNullSafe(F.col("store_path")))
+
+    def event(seq_no, listed, added, repriced, removed):
+        return F.struct(seq_no.alias("seq"), F.lit(listed).alias("listed"), added.cast("int").alias("added"),
+                        repriced.cast("int").alias("repriced"), F.lit(removed).alias("removed"))
+
+    # Each sighting is one event in its own run, and, when the store does not show the
+    # listing in the next run, a removal counted in that next run (none after the last run).
+    shown = event(F.col("seq"), 1, ~kept_from_before,
+                  kept_from_before & ~F.col("_prev_price").eqNullSafe(F.col("price")), 0)
+    lost = F.when(~kept_into_next, event(F.col("seq") + 1, 0, F.lit(False), F.lit(False), 1))
+    events = marked.select("store_path", F.explode(F.filter(F.array(shown, lost), lambda e: e.isNotNull()))
+                           .alias("_e"))
+    out = events.groupBy("store_path", F.col("_e.seq").alias("seq")).agg(
+        F.sum("_e.listed").cast("bigint").alias("n_listings"),
+        F.sum("_e.added").cast("bigint").alias("n_added"),
+        F.sum("_e.removed").cast("bigint").alias("n_removed"),
+        F.sum("_e.repriced").cast("bigint").alias("n_repriced"))
+    return out.join(seq, "seq", "inner").select(*STORE_ACTIVITY_COLUMNS)

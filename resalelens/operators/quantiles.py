@@ -9,6 +9,8 @@ nothing extra.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalelens.functions.numeric import cents, exact_mean, exact_ratio
+
 QUARTILES = ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
 
 
@@ -16,3 +18,27 @@ def exact_price_quantiles(listings: DataFrame) -> DataFrame:
     qs = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY price)").cast("decimal(18,2)").alias(name)
           for q, name in QUARTILES]
     return listings.groupBy("subcategory").agg(F.count("price").alias("n_priced"), *qs)
+
+
+def price_dispersion(listings: DataFrame) -> DataFrame:
+    """How settled prices are per subcategory slug: exact quartiles, interquartile range
+    and its share of the median, mean, sample standard deviation and coefficient of variation.
+
+    iqr_pct = (p75 - p25) / p50 * 100 and cv_pct = stddev / mean * 100, to one decimal;
+    NULL where the divisor is 0 or there are too few prices.
+    """
+    qs = {name: F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY price)").cast("decimal(18,2)")
+          for q, name in QUARTILES}
+    agg = listings.groupBy("subcategory").agg(
+        F.count("price").alias("n_priced"),
+        exact_mean("price").alias("avg_price"),
+        F.stddev_samp(F.col("price").cast("double")).alias("_sd"),
+        F.avg(F.col("price").cast("double")).alias("_mean"),
+        *[v.alias(k) for k, v in qs.items()])
+    iqr = (F.col("p75") - F.col("p25")).cast("decimal(18,2)")
+    return agg.select(
+        "subcategory", "n_priced", "avg_price",
+        F.round(F.col("_sd"), 2).alias("stddev_price"),
+        F.when(F.col("_mean") != 0, F.round(F.col("_sd") / F.col("_mean") * 100, 1)).alias("cv_pct"),
+        "p25", "p50", "p75", iqr.alias("iqr"),
+        exact_ratio(cents(iqr) * 100, cents("p50"), 1).alias("iqr_pct"))

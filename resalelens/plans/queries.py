@@ -182,6 +182,11 @@ def price_quantiles_by_subcategory(spark, data_dir):
     return quantiles.exact_price_quantiles(_listings(spark, data_dir))
 
 
+def subcategory_price_dispersion(spark, data_dir):
+    from resalelens.operators import quantiles
+    return quantiles.price_dispersion(_listings(spark, data_dir))
+
+
 # Approximate figures.
 
 def approx_distinct_listings_by_category(spark, data_dir):
@@ -301,6 +306,14 @@ def listing_price_changes(spark, data_dir):
     return history.listing_price_changes(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
 
 
+def price_drop_alerts(spark, data_dir):
+    return history.price_drops(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+def store_activity_by_run(spark, data_dir):
+    return history.store_activity_by_run(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
 def new_listings_per_run(spark, data_dir):
     return history.new_listings_per_run(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
 

@@ -306,3 +306,43 @@ SELECT DISTINCT p.fetch_id, p.run_id, p.category, p.page, r.started_at, p.fetche
 FROM search_pages p JOIN collect_runs r USING (run_id)
 WHERE epoch_us(p.fetched_at) - epoch_us(r.started_at) > 24 * 3600000000"""
 
+
+PRICE_DROP_ALERTS_SQL = f"""
+SELECT listing_id, run_id, started_at, prev_run_id, prev_price, price,
+       {_round_ratio(f"({_cents('prev_price')} - {_cents('price')}) * 100", _cents('prev_price'), 1)} AS drop_pct,
+       title, brand, subcategory, store_path
+FROM (SELECT *, lag(run_id) OVER w AS prev_run_id, lag(price) OVER w AS prev_price FROM {_SIGHTINGS}
+      WINDOW w AS (PARTITION BY listing_id ORDER BY started_at, run_id))
+WHERE prev_run_id IS NOT NULL AND prev_price > 0 AND price IS NOT NULL
+  AND (prev_price - price) * 100 >= prev_price * 20"""
+
+# Store activity stated with joins between consecutive runs instead of windows.
+STORE_ACTIVITY_BY_RUN_SQL = f"""
+WITH s AS {_SIGHTINGS},
+q AS (SELECT run_id, started_at, row_number() OVER (ORDER BY started_at, run_id) AS seq FROM collect_runs
+      WHERE run_id IN (SELECT run_id FROM listing_rows WHERE listing_id IS NOT NULL)),
+ss AS (SELECT s.listing_id, s.store_path, s.price, q.seq FROM s JOIN q USING (run_id)),
+cur AS (SELECT c.store_path, c.seq, count(*) AS n_listings,
+               count(*) FILTER (WHERE p.listing_id IS NULL) AS n_added,
+               count(*) FILTER (WHERE p.listing_id IS NOT NULL AND c.price IS DISTINCT FROM p.price) AS n_repriced
+        FROM ss c LEFT JOIN ss p ON p.listing_id = c.listing_id AND p.seq = c.seq - 1
+                                 AND p.store_path IS NOT DISTINCT FROM c.store_path
+        GROUP BY c.store_path, c.seq),
+gone AS (SELECT p.store_path, p.seq + 1 AS seq, count(*) AS n_removed
+         FROM ss p LEFT JOIN ss c ON c.listing_id = p.listing_id AND c.seq = p.seq + 1
+                                  AND c.store_path IS NOT DISTINCT FROM p.store_path
+         WHERE c.listing_id IS NULL GROUP BY p.store_path, p.seq + 1)
+SELECT coalesce(cur.store_path, gone.store_path) AS store_path, q.run_id, q.started_at,
+       coalesce(n_listings, 0) AS n_listings, coalesce(n_added, 0) AS n_added,
+       coalesce(n_removed, 0) AS n_removed, coalesce(n_repriced, 0) AS n_repriced
+FROM cur FULL JOIN gone ON cur.seq = gone.seq AND cur.store_path IS NOT DISTINCT FROM gone.store_path
+JOIN q ON q.seq = coalesce(cur.seq, gone.seq)"""
+
+SUBCATEGORY_PRICE_DISPERSION_SQL = f"""
+SELECT subcategory, n_priced, avg_price, round(sd, 2) AS stddev_price,
+       CASE WHEN m <> 0 THEN round(sd / m * 100, 1) END AS cv_pct, p25, p50, p75, p75 - p25 AS iqr,
+       {_round_ratio(f"{_cents('p75 - p25')} * 100", _cents('p50'), 1)} AS iqr_pct
+FROM (SELECT subcategory, count(price) AS n_priced, {_mean('price')} AS avg_price,
+             stddev_samp(CAST(price AS DOUBLE)) AS sd, avg(CAST(price AS DOUBLE)) AS m,
+             quantile_disc(price, 0.25) AS p25, quantile_disc(price, 0.5) AS p50, quantile_disc(price, 0.75) AS p75
+      FROM listing_rows GROUP BY subcategory)"""

@@ -48,6 +48,9 @@ CASES = [
     (q.listing_lifetimes, R.LISTING_LIFETIMES_SQL),
     (q.listing_price_changes, R.LISTING_PRICE_CHANGES_SQL),
     (q.new_listings_per_run, R.NEW_LISTINGS_PER_RUN_SQL),
+    (q.price_drop_alerts, R.PRICE_DROP_ALERTS_SQL),
+    (q.store_activity_by_run, R.STORE_ACTIVITY_BY_RUN_SQL),
+    (q.subcategory_price_dispersion, R.SUBCATEGORY_PRICE_DISPERSION_SQL),
     (q.daily_collection_volume, R.DAILY_COLLECTION_VOLUME_SQL),
     (q.late_landings, R.LATE_LANDINGS_SQL),
 ]
