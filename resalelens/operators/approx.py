@@ -42,6 +42,6 @@ def approx_top_stores(listings: DataFrame, min_share: float = 0.01) -> DataFrame
     therefore exact, which is within any error a heavy-hitter sketch would be allowed.
     """
     per_store = listings.groupBy("store_path").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_store.agg(F.sum("_n").alias("_total"))
-    return (per_store.crossJoin(total).where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+    total = per_store.agg(F.sum("_n")).scalar()
+    return (per_store.where(F.col("_n") >= total * F.lit(min_share))
             .select("store_path", F.col("_n").cast("double").alias("approx_rows")))

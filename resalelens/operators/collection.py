@@ -47,7 +47,7 @@ def collection_totals(listings: DataFrame) -> DataFrame:
 
 def run_completeness(runs: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Each run against what it asked for: expected, landed and good page slots."""
-    n_categories = categories.agg(F.count(F.lit(1)).alias("_n_cats"))
+    n_categories = categories.agg(F.count(F.lit(1))).scalar()
     lands = (classify_landings(pages.select("fetch_id", "run_id", "category", "page", "status", "body"))
              .select("fetch_id", "run_id", "category", "page",
                      ((F.col("status") == OK_STATUS) & F.col("is_object")).alias("_good")))
@@ -58,7 +58,7 @@ def run_completeness(runs: DataFrame, pages: DataFrame, categories: DataFrame) -
              .groupBy("run_id", "category", "page").agg(F.max("_good").alias("_good"))
              .groupBy("run_id").agg(F.count(F.lit(1)).alias("pages_landed"),
                                     F.count_if(F.col("_good")).alias("pages_good")))
-    out = (runs.crossJoin(n_categories)
+    out = (runs.withColumn("_n_cats", n_categories)
            .join(slots, "run_id", "left").join(per_run_landings, "run_id", "left")
            .withColumn("pages_landed", F.coalesce("pages_landed", F.lit(0)).cast("bigint"))
            .withColumn("pages_expected", (F.col("_n_cats") * F.col("pages_per_category")).cast("bigint"))

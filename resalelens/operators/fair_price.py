@@ -37,7 +37,7 @@ def fit_fair_price(train: DataFrame, sweeps: int = SWEEPS, shrinkage: float = SH
     effects = {f: train.select(f).distinct().withColumn(f"e_{f}", F.lit(0.0)) for f in FACTORS}
     for _ in range(sweeps):
         for f in FACTORS:
-            scored = train.crossJoin(level)
+            scored = train.withColumn("mu", level.scalar())
             for g in FACTORS:
                 if g != f:
                     scored = scored.join(effects[g], scored[g].eqNullSafe(effects[g][g]), "left") \
@@ -51,7 +51,7 @@ def fit_fair_price(train: DataFrame, sweeps: int = SWEEPS, shrinkage: float = SH
 
 def predict_fair_price(model: dict, listings: DataFrame) -> DataFrame:
     """Attach fair_price (exp of the fitted log price) to listing rows."""
-    out = _features(listings).crossJoin(model["level"])
+    out = _features(listings).withColumn("mu", model["level"].scalar())
     for f in FACTORS:
         eff = model[f]
         out = out.join(eff, out[f].eqNullSafe(eff[f]), "left").drop(eff[f])

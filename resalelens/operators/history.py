@@ -33,12 +33,12 @@ def listing_lifetimes(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per listing: first and last sighting, how many runs, first and last price, and
     whether its last sighting is in the latest run that has any rows."""
     s = sightings(listings, runs)
-    latest = s.agg(F.max(F.struct(*_run_order()))["run_id"].alias("_latest_run"))
+    latest = s.agg(F.max(F.struct(*_run_order()))["run_id"]).scalar()
     per_id = s.groupBy("listing_id").agg(
         F.min(F.struct(*_run_order(), F.col("price"))).alias("_first"),
         F.max(F.struct(*_run_order(), F.col("price"))).alias("_last"),
         F.count(F.lit(1)).alias("n_runs"))
-    return (per_id.crossJoin(latest).select(
+    return (per_id.withColumn("_latest_run", latest).select(
         "listing_id",
         F.col("_first.run_id").alias("first_run_id"), F.col("_last.run_id").alias("last_run_id"),
         F.col("_first.started_at").alias("first_seen_at"), F.col("_last.started_at").alias("last_seen_at"),

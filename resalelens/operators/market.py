@@ -24,8 +24,9 @@ def _price_sums(df: DataFrame, *keys: str) -> DataFrame:
 def category_price_index(listings: DataFrame) -> DataFrame:
     """Mean price per category and its ratio to the market-wide mean; highest first."""
     per_cat = _price_sums(listings, "category")
-    market = per_cat.agg(F.sum("_sum").alias("_msum"), F.sum("_cnt").alias("_mcnt"))
-    return (per_cat.crossJoin(market)
+    # Market-wide sums as scalar subqueries: computed once and merged into one aggregate.
+    msum, mcnt = per_cat.agg(F.sum("_sum")).scalar(), per_cat.agg(F.sum("_cnt")).scalar()
+    return (per_cat.withColumn("_msum", msum).withColumn("_mcnt", mcnt)
             .select("category", "n_listings",
                     exact_ratio(F.col("_sum"), F.col("_cnt") * 100, 2).alias("avg_price"),
                     exact_ratio(F.col("_msum"), F.col("_mcnt") * 100, 2).alias("market_avg_price"),
@@ -56,11 +57,10 @@ def brands_above_market_discount(listings: DataFrame) -> DataFrame:
     disc = F.when(F.col("has_discount"), F.col("discount_pct"))
     per_brand = listings.groupBy("brand").agg(
         F.sum(cents(disc)).alias("_sum"), F.count(disc).alias("_cnt"))
-    market = per_brand.agg(
-        exact_ratio(F.sum("_sum"), F.sum("_cnt") * 100, 2).alias("market_discount_pct"))
+    market = per_brand.agg(exact_ratio(F.sum("_sum"), F.sum("_cnt") * 100, 2)).scalar()
     brands = (per_brand.where(is_branded("brand"))
               .select("brand", exact_ratio(F.col("_sum"), F.col("_cnt") * 100, 2).alias("avg_discount_pct")))
-    return (brands.crossJoin(market)
+    return (brands.withColumn("market_discount_pct", market)
             .where(F.col("avg_discount_pct") > F.col("market_discount_pct"))
             .orderBy(F.desc("avg_discount_pct"), F.asc("brand")))
 

@@ -23,11 +23,11 @@ def listing_quality_counts(listings: DataFrame) -> DataFrame:
         .alias("n_unbranded_variants"),
     )
     distinct_rows = (listings.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-                     .agg(F.count(F.lit(1)).alias("_distinct")))
+                     .agg(F.count(F.lit(1))).scalar())
     repeated = (listings.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
                 .agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.count_if(F.col("_n") > 1).alias("n_repeated_ids")))
-    return (checks.crossJoin(distinct_rows).crossJoin(repeated)
+                .agg(F.count_if(F.col("_n") > 1)).scalar())
+    return (checks.withColumn("_distinct", distinct_rows).withColumn("n_repeated_ids", repeated)
             .select("n_rows", (F.col("n_rows") - F.col("_distinct")).alias("n_exact_repeats"), "n_null_id",
                     "n_repeated_ids", "n_null_price", "n_zero_list_price", "n_price_rise", "n_flag_mismatch",
                     "n_null_is_used", "n_unbranded_variants"))
