@@ -61,3 +61,17 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_root):
 def test_top_k_uses_a_bounded_sort(spark, data_root):
     plan = _plan(q.top_deals(spark, f"{data_root}/sf0.01"))
     assert "TakeOrderedAndProject" in plan
+
+
+PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+GLOBAL_FIGURE_QUERIES = [q.category_price_index, q.brands_above_market_discount, q.listing_lifetimes,
+                         q.listing_quality_counts, q.approx_top_stores, q.run_completeness,
+                         q.store_activity_by_run, q.price_drop_alerts, q.subcategory_price_dispersion]
+
+
+@pytest.mark.parametrize("query", LISTING_QUERIES + GLOBAL_FIGURE_QUERIES, ids=lambda f: f.__name__)
+def test_no_row_pairing_joins(spark, data_root, query):
+    """Market-wide figures arrive as scalar subqueries; no join pairs rows without a key."""
+    plan = _plan(query(spark, f"{data_root}/sf0.01"))
+    assert not any(node in plan for node in PAIRING_NODES)
