@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalelens.llm.language import identify_language, learn_languages
+from resalelens.llm.ngram_join import ngram_components
 from resalelens.llm.tokens import token_counts
 
 
@@ -33,3 +34,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = learn_languages(docs.where("not held_out"))
     return identify_language(docs, model, keep=("held_out",)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents joined by a Jaccard similarity of at least 0.9 on 3-word shingles."""
+    return ngram_components(documents(spark, sf_dir), words=3, num=90, den=100)
