@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalelens.llm.language import identify_language, learn_languages
+from resalelens.llm.mixing import plan_mix
 from resalelens.llm.ngram_join import ngram_components
+from resalelens.llm.packing import pack_documents
 from resalelens.llm.tokens import token_counts
 
 
@@ -39,3 +41,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents joined by a Jaccard similarity of at least 0.9 on 3-word shingles."""
     return ngram_components(documents(spark, sf_dir), words=3, num=90, den=100)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens packed into training sequences of at most 2,048 tokens."""
+    return pack_documents(documents(spark, sf_dir), vocabulary(), capacity=2048)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often and when training takes each document, with sources weighing 3, 1, 2 in turn."""
+    return plan_mix(documents(spark, sf_dir), weights=(3, 1, 2), share=1.5, most_repeats=2).drop("place")
