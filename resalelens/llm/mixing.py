@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 RANGE_ROWS = 5000
+MOST_BROADCAST = 1_000_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_repeats: float,
@@ -61,13 +62,14 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
             .withColumn("h", F.xxhash64(F.lit("order"), "place")).checkpoint())
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sources.drop("n"), weights, share, most_repeats, tilts)
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(1))
     plan = (targets.join(sources.select(F.col("source").alias("_s"), "n"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
             .withColumn("whole", F.least(whole, F.lit(most_repeats)))
             .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))).checkpoint())
+    # a source may hold a third of all rows, so its one-row figures go to the rows unless there are too many sources
+    small = F.broadcast if plan.count() <= MOST_BROADCAST else lambda figures: figures
 
-    ranged = (rows.join(plan.select(F.col("source").alias("_s"), "n"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    ranged = (rows.join(small(plan.select(F.col("source").alias("_s"), "n")), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
               .withColumn("part", F.floor((F.col("h") / 2.0**64 + 0.5) * F.ceil(F.col("n") / RANGE_ROWS))).drop("n"))
     sums = ranged.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     ahead = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,19 +79,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
               .withColumn("inner", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
     placed = placed.alias("a").join(sums.alias("b"), F.expr("a.source <=> b.source and a.part <=> b.part")).select(
         "a.*", (F.col("inner") + F.col("part_before")).alias("before"))
-    placed = placed.alias("a").join(plan.alias("b"), F.expr("a.source <=> b.source")).select(
+    placed = placed.alias("a").join(small(plan).alias("b"), F.expr("a.source <=> b.source")).select(
         "a.*", "b.source_size", "b.target", "b.tilt", "b.whole", "b.rest").withColumn(
         "fits", (F.col("rest") > 0) & (F.col("size") > 0) & (F.col("before") + F.col("size") <= F.col("rest"))).checkpoint()
 
     chosen = placed.groupBy("source").agg(F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).alias("fitted"))
     off = F.abs(F.col("rest") - F.col("fitted") - F.col("size"))
-    last = (placed.alias("a").join(chosen.alias("b"), F.expr("a.source <=> b.source")).select("a.*", "b.fitted").where("not fits and rest > 0")
+    last = (placed.alias("a").join(small(chosen).alias("b"), F.expr("a.source <=> b.source")).select("a.*", "b.fitted").where("not fits and rest > 0")
             .groupBy("source").agg(F.min(F.struct(off.alias("off"), "h", "part", "seq", "size")).alias("x"), F.first("rest").alias("rest"),
                                    F.first("fitted").alias("fitted")).where("x.off < rest - fitted"))
     ends = chosen.alias("a").join(last.alias("b"), F.expr("a.source <=> b.source"), "left").select(
         "a.source", "a.fitted", F.col("b.x.part").alias("last_part"), F.col("b.x.seq").alias("last_seq"),
         F.coalesce("b.x.size", F.lit(0)).alias("last_size"))
-    full = placed.alias("a").join(ends.alias("b"), F.expr("a.source <=> b.source")).select(
+    full = placed.alias("a").join(small(ends).alias("b"), F.expr("a.source <=> b.source")).select(
         "a.*", "b.last_size", "b.fitted", F.expr("coalesce(part = last_part and seq = last_seq, false)").alias("closes"))
     total = F.greatest(F.lit(1), F.col("whole") * F.col("source_size") + F.col("fitted") + F.col("last_size"))
     middle = F.col("before") + F.col("size") / 2
@@ -106,7 +108,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows equal in id and text share their positions. Columns stay as they are.
     """
-    plan = plan_mix(docs, id_col=id_col, text_col=text_col, **mix).groupBy("place").agg(F.max("positions").alias("_positions"))
+    plan = plan_mix(docs, id_col=id_col, text_col=text_col, **mix).groupBy(F.col("place").alias("_place")).agg(F.max("positions").alias("_positions"))
     keyed = docs.withColumn("_place", F.xxhash64(id_col, text_col))
-    taken = keyed.join(plan, F.col("_place") == F.col("place")).withColumn("_at", F.explode("_positions"))
+    taken = keyed.join(plan, "_place").withColumn("_at", F.explode("_positions"))
     return taken.orderBy("_at", "_place").select(*[F.col(f"`{c}`") for c in docs.columns])

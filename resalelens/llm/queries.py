@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resalelens.llm.boilerplate import remove_spread_lines
 from resalelens.llm.language import identify_language, learn_languages
 from resalelens.llm.mixing import plan_mix
 from resalelens.llm.ngram_join import ngram_components
 from resalelens.llm.packing import pack_documents
+from resalelens.llm.quality import judge_quality
 from resalelens.llm.tokens import token_counts
 
 
@@ -51,3 +53,13 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often and when training takes each document, with sources weighing 3, 1, 2 in turn."""
     return plan_mix(documents(spark, sf_dir), weights=(3, 1, 2), share=1.5, most_repeats=2).drop("place")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the rules and is no outlier of its language and source."""
+    return judge_quality(documents(spark, sf_dir))
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that five or more sources repeat, and how many went."""
+    return remove_spread_lines(documents(spark, sf_dir), min_sites=5, removed_col="n_removed")
