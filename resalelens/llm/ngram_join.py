@@ -179,16 +179,8 @@ def block_links(words: int, num: int, den: int):
     return find
 
 
-def ngram_components(docs: DataFrame, words: int = 5, num: int = 8, den: int = 10,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of `docs`: its id, n_shingles and component_id, the smallest id reachable by links.
-
-    Two rows link when their sets of `words`-grams have a Jaccard similarity of at least
-    num/den. A-Z count as a-z; words are split at white space. A text with fewer words is one
-    n-gram; one without words, or null, links with nothing and is its own component. Repeated
-    rows share a component; a null id takes part and is never the smallest unless alone.
-    Other columns are ignored.
-    """
+def linked_rows(docs: DataFrame, words: int, num: int, den: int, id_col: str, text_col: str) -> DataFrame:
+    """`id`, `place` (a hash of id and text), `n` n-grams and `component` (null for a text without words) of every row."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("place", F.xxhash64("id", "text"))
     signed = signed_sets(rows, words, num, den).checkpoint()
     keyed = signed.where("keys is not null").select("cls", F.explode("keys").alias("key"))
@@ -207,10 +199,33 @@ def ngram_components(docs: DataFrame, words: int = 5, num: int = 8, den: int = 1
                      (F.col("block") > F.col("other")).cast("int").alias("side"), "cls", "text"))
     links = pairs.groupBy("component", "i", "j").applyInArrow(block_links(words, num, den), "a bigint, b bigint")
     joined = connected_components(links, "a", "b").withColumnRenamed("node", "cls")
-    classes = signed.where("cls is not null").groupBy("cls").agg(F.min("id").alias("least")).join(joined, "cls", "left")
-    classes = classes.withColumn("component", F.coalesce("component", "cls"))
-    smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = classes.join(smallest, "component").select("cls", "component_id")
-    return signed.join(named, "cls", "left").select(
+    return signed.drop("keys").join(joined, "cls", "left").withColumn("component", F.coalesce("component", "cls"))
+
+
+def ngram_components(docs: DataFrame, words: int = 5, num: int = 8, den: int = 10,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of `docs`: its id, n_shingles and component_id, the smallest id reachable by links.
+
+    Two rows link when their sets of `words`-grams have a Jaccard similarity of at least
+    num/den. A-Z count as a-z; words are split at white space. A text with fewer words is one
+    n-gram; one without words, or null, links with nothing and is its own component. Repeated
+    rows share a component; a null id takes part and is never the smallest unless alone.
+    Other columns are ignored.
+    """
+    rows = linked_rows(docs, words, num, den, id_col, text_col)
+    smallest = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    return rows.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("cls").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, num: int = 8, den: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of `docs` without near copies: the smallest id of each component stays, and every text without words.
+
+    Rows equal in id and text count once. Columns stay as they are.
+    """
+    rows = linked_rows(docs, words, num, den, id_col, text_col)
+    alone = F.coalesce("component", "place")
+    kept = rows.groupBy(alone.alias("_component")).agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "place")).alias("x"))
+    keyed = docs.withColumn("_place", F.xxhash64(id_col, text_col))
+    return keyed.join(kept.select(F.col("x.place").alias("_place")), "_place", "left_semi").dropDuplicates(["_place"]).drop("_place")

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalelens.llm.boilerplate import remove_spread_lines
+from resalelens.llm.html_text import extract_text
 from resalelens.llm.language import identify_language, learn_languages
 from resalelens.llm.mixing import plan_mix
+from resalelens.llm.neighbours import nearest_neighbours
 from resalelens.llm.ngram_join import ngram_components
 from resalelens.llm.packing import pack_documents
+from resalelens.llm.personal_data import KINDS, find_personal_data
 from resalelens.llm.quality import judge_quality
 from resalelens.llm.tokens import token_counts
 
@@ -63,3 +66,25 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources repeat, and how many went."""
     return remove_spread_lines(documents(spark, sf_dir), min_sites=5, removed_col="n_removed")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every landed web page."""
+    return extract_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document, with a digest of those of fixed format."""
+    names = F.array(*map(F.lit, KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    of_kind = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("bigint")
+    fixed = F.filter("spans", lambda s: s["kind"] < KINDS.index("labelled"))
+    return find_personal_data(documents(spark, sf_dir)).select(
+        "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(4)],
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
