@@ -20,9 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from resalelens.llm.tokens import UnitTable
+from resalelens.llm.wordhash import byte_set, chunks, hashes, spans
+from resalelens.llm.worker import held
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-MOST_WORDS = 1_200_000
+NO_LETTER = byte_set(bytes(c for c in range(128) if not chr(c).isalpha()))
+MOST_WORDS = 3_000_000
 
 
 class Automaton:
@@ -103,45 +108,43 @@ def learn_languages(labelled: DataFrame, sample_docs: int = 200, sample_chars: i
     return {lang: Automaton(reference_text([t for _, t in sorted(x)], sample_chars)) for lang, x in sorted(texts.items())}
 
 
-class WordCosts:
-    """Bits that each language needs for a word, kept for the words seen lately."""
+class WordPhrases:
+    """Phrases that each language needs for a word, kept for the words seen lately."""
 
     def __init__(self, model: dict[str, Automaton]):
-        self.model, self.index = model, {}
-        self.costs = np.zeros((1024, len(model)))
-
-    def _add(self, word: str, costs: np.ndarray | list[float]) -> int:
-        k = self.index[word] = len(self.index)
-        if k == len(self.costs):
-            self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
-        self.costs[k] = costs
-        return k
-
-    def _learn(self, word: str) -> None:
-        """A word costs what its runs of letters cost."""
-        runs, total = LETTERS.findall(word), 0
-        for run in runs:
-            k = self.index.get(run)
-            if k is None:
-                k = self._add(run, [a.bits * a.phrases(f" {run} ") for a in self.model.values()])
-            total = total + self.costs[k]
-        if word not in self.index:
-            self._add(word, total)
-
-    def total(self, words: list[str]) -> np.ndarray:
-        here = set(words)
-        if len(self.index) > MOST_WORDS:
-            kept = [w for w in here if w in self.index]
-            rows = self.costs[[self.index[w] for w in kept]]
-            self.index, self.costs = {}, np.zeros((1024, len(self.model)))
-            for w, c in zip(kept, rows):
-                self._add(w, c)
-        for w in here.difference(self.index):
-            self._learn(w)
-        return self.costs[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))].sum(axis=0)
-
-
-_COSTS: dict[int, WordCosts] = {}  # the worker's table, kept from task to task
+        self.model = list(model.values())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.table, self.counts = UnitTable(), np.zeros((1024, len(self.model)), np.int32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """A word needs what its runs of letters need."""
+        new = np.array([[sum(a.phrases(f" {run} ") for run in runs) for a in self.model]
+                        for runs in (LETTERS.findall(w.lower()) for w in words)], np.int32)
+        while self.table.n + len(new) > len(self.counts):
+            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+        self.counts[self.table.n:self.table.n + len(new)] = new
+        self.table.add(keys)
+
+    def totals(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For consecutive texts, the phrases of each text in each language."""
+        for data, offsets in chunks(texts):
+            starts, ends = spans(data, offsets, NO_LETTER)
+            keys = hashes(data, starts, ends)
+            rows = self.table.find(keys)
+            if (rows < 0).any():
+                if self.table.n > MOST_WORDS:
+                    self._forget()
+                    rows[:] = -1
+                new = np.flatnonzero(rows < 0)
+                distinct, where = np.unique(keys[new], return_index=True)
+                raw = data.tobytes()
+                self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[new[where]].tolist(), ends[new[where]].tolist())])
+                rows[new] = self.table.find(keys[new])
+            sums = np.zeros((len(rows) + 1, len(self.model)), np.int64)
+            np.cumsum(self.counts[rows], axis=0, out=sums[1:])
+            yield np.diff(sums[np.searchsorted(starts, offsets)], axis=0)
 
 
 def identify_language(docs: DataFrame, model: dict[str, Automaton], id_col: str = "doc_id",
@@ -154,30 +157,31 @@ def identify_language(docs: DataFrame, model: dict[str, Automaton], id_col: str
     every text if no language was learned. Whole texts are read; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by learn_languages
-    names, key = [*model], uuid.uuid4().int
+    names, key = [*model, UNKNOWN], uuid.uuid4().int
+    weight = np.array([a.bits for a in model.values()])
+
+    def judge(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the language and score of each text."""
+        bits = phrases * weight
+        best = bits.argmin(axis=1)
+        two = np.sort(np.hstack([bits, np.full((len(bits), 1), np.inf)]), axis=1)[:, :2]
+        some = two[:, 0] > 0  # every letter needs a phrase
+        share = np.where(np.isinf(two[:, 1]), 1.0, two[:, 1] / np.where(some, two.sum(axis=1), 1))
+        return np.where(some, best, len(weight)), np.where(some, share, 0.0)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = _COSTS.get(key)
-        if costs is None:
-            _COSTS.clear()
-            costs = _COSTS[key] = WordCosts(shared.value)
         for batch in batches:
-            lang, score = [], []
-            for text in batch.column(0).to_pylist():
-                if not names or not text or not any(map(str.isalpha, text)):
-                    lang.append(UNKNOWN)
-                    score.append(0.0)
-                    continue
-                bits = costs.total(text.lower().split())
-                best = int(bits.argmin())
-                second = float(np.delete(bits, best).min()) if len(names) > 1 else math.inf
-                lang.append(names[best])
-                score.append(1.0 if math.isinf(second) else second / (second + float(bits[best])) if second else 0.5)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lang, pa.string()), pa.array(score, pa.float64())],
-                                             [*batch.schema.names[1:], "lang_pred", "score"])
-
-    columns = [id_col, *keep]
-    rows = docs.select(F.col(text_col).alias("_text"), *[F.col(c).alias(f"_{k}") for k, c in enumerate(columns)])
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
+            best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            if len(weight) and batch.num_rows:
+                words = held(("language", key), lambda: WordPhrases(shared.value))
+                best, score = map(np.concatenate, zip(*(judge(np.asarray(p)) for p in words.totals(batch.column(0)))))
+            columns = batch.columns if text_col in keep else batch.columns[1:]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()).take(pa.array(best)), pa.array(score, pa.float64())], out_names)
+
+    others = [id_col, *[c for c in keep if c != text_col]]
+    rows = docs.select(F.col(text_col).alias("_text"), *[F.col(c).alias(f"_{k}") for k, c in enumerate(others)])
+    fields = rows.schema.fields if text_col in keep else rows.schema.fields[1:]
+    out_names = [*[f.name for f in fields], "lang_pred", "score"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
     out = rows.mapInArrow(predict, f"{schema}, lang_pred string, score double")
-    return out.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(columns)], "lang_pred", "score")
+    return out.select(*[F.col("_text" if c == text_col else f"_{others.index(c)}").alias(c) for c in (id_col, *keep)], "lang_pred", "score")

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalelens.llm.worker import held
 from resalelens.llm.wordhash import byte_set, chunks, hashes, spans
 
 BATCH_BYTES = 1 << 18
@@ -164,14 +165,9 @@ class Encoder:
                    self.ids[np.repeat(first - sums[:-1], sizes) + np.arange(sums[-1])] if with_ids else None)
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a vocabulary file, kept from task to task."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]
+    """The worker's encoder for a vocabulary file."""
+    return held(("encoder", path), lambda: Encoder(path))
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
