@@ -27,7 +27,7 @@ from resalelens.llm.worker import held
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 NO_LETTER = byte_set(bytes(c for c in range(128) if not chr(c).isalpha()))
-MOST_WORDS = 3_000_000
+MOST_WORDS = 2_000_000
 
 
 class Automaton:

@@ -23,7 +23,7 @@ from resalelens.llm.worker import held
 from resalelens.llm.wordhash import byte_set, chunks, hashes, spans
 
 BATCH_BYTES = 1 << 18
-MOST_UNITS = 4_000_000
+MOST_UNITS = 2_000_000
 MARK = "\x01"
 TAIL = b".,;:!?#$%&*"
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
@@ -56,7 +56,7 @@ class UnitTable:
         if 2 * self.n > len(self.keys):
             old = self.rows >= 0
             keys, rows = np.concatenate([self.keys[old], keys]), np.concatenate([self.rows[old], rows])
-            size = 1 << (4 * self.n - 1).bit_length()
+            size = 1 << (2 * self.n).bit_length()
             self.keys, self.rows = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
         slot = (keys & np.uint64(len(self.keys) - 1)).astype(np.int64)
         while len(keys):

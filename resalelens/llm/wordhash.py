@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 19
 WHITE = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
