@@ -34,9 +34,11 @@ def is_json_object(body: Column, parsed: Column) -> Column:
     """True when the body is a JSON object. NULL, blank and non-JSON bodies are not.
 
     A parse that flags a corrupt record may only have met a mistyped field; only then is
-    the body parsed a second time to ask whether it is an object at all.
+    the body parsed a second time to ask whether it is an object at all. The parser stops at
+    the end of the object; text behind it shows when the body stands inside an array.
     """
-    return (F.when(parsed.isNull(), F.lit(False))
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    return (F.when(parsed.isNull() | ~alone, F.lit(False))
             .when(parsed[CORRUPT_RECORD].isNull(), F.lit(True))
             .otherwise(F.json_object_keys(body).isNotNull()))
 

@@ -320,12 +320,14 @@ def new_listings_per_run(spark, data_dir):
 
 def listing_version_history(spark, data_dir):
     from resalelens.plans import stores
-    return stores.merge_runs_into_history(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+    return stores.merge_runs_into_history(_listings(spark, data_dir), read_collect_runs(spark, data_dir),
+                                          stores.store_base(spark, "listing_history", data_dir))
 
 
 def merge_latest_listings(spark, data_dir):
     from resalelens.plans import stores
-    return stores.merge_runs_into_latest(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+    return stores.merge_runs_into_latest(_listings(spark, data_dir), read_collect_runs(spark, data_dir),
+                                         stores.store_base(spark, "latest_listings", data_dir))
 
 
 def subcategory_price_trend_monthly(spark, data_dir):
@@ -376,4 +378,4 @@ def stream_market_overview(spark, data_dir):
 
 def stream_deal_alerts(spark, data_dir):
     store = _ingest(spark, data_dir, "deal_alerts", ("deal_alerts",))
-    return store._read(store.root + "/deal_alerts").drop("batch_id")
+    return store.deal_alerts().drop("batch_id")

@@ -5,6 +5,7 @@ the new rows and writes the next version. The folds are associative and idempote
 merging runs one at a time, in batches, or twice yields the same table.
 """
 
+import hashlib
 import time
 import uuid
 
@@ -40,8 +41,9 @@ def next_version(base: str) -> str:
     return f"{base.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def store_base(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, "stores", name)
+def store_base(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of the store `name` for listings collected from `source`; sources never mix."""
+    return work_dir(spark, "stores", name, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
 
 
 def merge_into_latest(latest_rows: DataFrame, base: str) -> DataFrame:
@@ -56,22 +58,20 @@ def merge_into_latest(latest_rows: DataFrame, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*history.LATEST_COLUMNS)
 
 
-def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, base: str | None = None) -> DataFrame:
+def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:
     """Upsert the sightings of listing rows into the latest-listing store by listing id."""
     s = (history.sightings(listings, runs)
          .withColumn("first_seen_at", F.col("started_at")).withColumn("last_seen_at", F.col("started_at")))
-    base = base or store_base(listings.sparkSession, "latest_listings")
     return merge_into_latest(s.select(*history.LATEST_COLUMNS, "started_at"), base)
 
 
-def merge_runs_into_history(listings: DataFrame, runs: DataFrame, base: str | None = None) -> DataFrame:
+def merge_runs_into_history(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:
     """Merge runs into the stored sightings, then write the version history they imply.
 
     Sightings are keyed by (listing_id, run_id), so merging a run twice changes nothing,
     and the history follows from all sightings in run order, however they arrived.
     """
     spark = listings.sparkSession
-    base = base or store_base(spark, "listing_history")
     new = history.sightings(listings, runs)
     cur = current_version(spark, base + "/sightings")
     allsights = new

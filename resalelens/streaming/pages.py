@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from resalelens.functions.timeparts import utc_hour
 from resalelens.operators import reports
@@ -97,21 +98,32 @@ class PageStore:
     def nodes_path(self):
         return f"{self.root}/nodes"
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, like: DataFrame) -> DataFrame | None:
+        """The table stored at `path` by batch, with the columns of `like`; None before its first batch.
+
+        A batch without rows leaves no file to infer columns from.
+        """
         fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(fs_path):
             return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(StructType([*like.schema.fields, StructField("batch_id", IntegerType())])).parquet(path)
+
+    def _no_pages(self) -> DataFrame:
+        return self.spark.createDataFrame([], SEARCH_PAGES)
+
+    def flattened(self, pages: DataFrame) -> DataFrame:
+        return flatten_nodes(page_nodes(pages.where(F.col("page") < self.max_pages)
+                                        .select("fetch_id", "run_id", "category", "category_ord", "page", "body")))
 
     def landings(self, before_batch: int | None = None) -> DataFrame | None:
-        df = self._read(self.landings_path)
+        df = self._read(self.landings_path, classify_landings(self._no_pages()))
         if df is not None and before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
         return df
 
     def nodes(self) -> DataFrame | None:
-        return self._read(self.nodes_path)
+        return self._read(self.nodes_path, self.flattened(self._no_pages()))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's new landings and their flattened nodes under its batch id."""
@@ -120,9 +132,7 @@ class PageStore:
         if known is not None:
             fresh = fresh.join(known.select("fetch_id"), "fetch_id", "left_anti")
         info = classify_landings(fresh).withColumn("batch_id", F.lit(batch_id))
-        pages = (fresh.where(F.col("page") < self.max_pages)
-                 .select("fetch_id", "run_id", "category", "category_ord", "page", "body"))
-        nodes = flatten_nodes(page_nodes(pages)).withColumn("batch_id", F.lit(batch_id))
+        nodes = self.flattened(fresh).withColumn("batch_id", F.lit(batch_id))
         for df, path in ((nodes, self.nodes_path), (info, self.landings_path)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(path))
@@ -141,6 +151,11 @@ class PageStore:
         nodes = self.nodes().drop("batch_id")
         return nodes.join(self.accepted(policy), "fetch_id", "inner").select(*FLAT_COLUMNS, "fetched_at")
 
+    def deal_alerts(self) -> DataFrame | None:
+        """Every alert raised so far with the batch that raised it."""
+        no_listings = dedup_listings(self.flattened(self._no_pages()).select(*BUILT_COLUMNS))
+        return self._read(f"{self.root}/deal_alerts", deal_alert_rows(no_listings))
+
     def publish(self, name: str, df: DataFrame) -> None:
         df.write.parquet(next_version(f"{self.root}/{name}"))
 
@@ -188,7 +203,7 @@ def run_page_ingest(spark: SparkSession, source: str, root: str, checkpoint: str
             store.publish("market_overview", reports.market_overview(listings))
         if "deal_alerts" in outputs:
             alerts = deal_alert_rows(listings)
-            known = store._read(f"{root}/deal_alerts")
+            known = store.deal_alerts()
             if known is not None:
                 alerts = alerts.join(known.where(F.col("batch_id") < batch_id).select("listing_id"),
                                      "listing_id", "left_anti")
@@ -203,8 +218,3 @@ def fresh_stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """A new store folder and checkpoint folder for one run of a streaming job."""
     run = uuid.uuid4().hex
     return work_dir(spark, "streams", name, run, "store"), work_dir(spark, "streams", name, run, "checkpoint")
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-

@@ -58,3 +58,10 @@ def test_new_listings_sum_to_distinct_ids(spark, data_dir):
     distinct = (listings.join(runs, "run_id", "left_semi").where(F.col("listing_id").isNotNull())
                 .select("listing_id").distinct().count())
     assert total == distinct
+
+
+def test_stores_of_two_sources_stay_apart(spark, data_root):
+    from resalelens.plans import queries
+    folders = [f"{data_root}/{d}" for d in ("sf0.001", "sf0.01", "sf0.001")]
+    first, _, again = [sorted(map(str, queries.merge_latest_listings(spark, d).collect())) for d in folders]
+    assert first == again

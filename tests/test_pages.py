@@ -55,3 +55,11 @@ def test_quarantine_matches_brute_force_and_partitions_landings(spark, data_dir,
     accepted = {r["fetch_id"] for r in _rows(P.accepted_pages(pages))}
     assert not accepted & set(got)
     assert accepted | set(got) == {r["fetch_id"] for r in landed}
+
+
+def test_text_behind_the_object_is_malformed(spark):
+    """Made-up bodies: a JSON object alone, and with something behind it."""
+    good = '{"data":{"search":{"products":{"edges":[{"node":{"id":"1"}}]}}}}'
+    bodies = [(good, P.OK), (good + " \n", P.OK), (good + "<html>", P.MALFORMED), (good + "]", P.MALFORMED), (good + "," + good, P.MALFORMED), ("[1]", P.MALFORMED)]
+    pages = spark.createDataFrame([(k, 200, b, want) for k, (b, want) in enumerate(bodies)], "fetch_id int, status int, body string, want string")
+    assert P.classify_landings(pages).where("outcome != want").collect() == []

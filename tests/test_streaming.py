@@ -46,7 +46,7 @@ def test_market_overview_and_first_seen(spark, data_dir, ingest):
 
 
 def test_alerts_are_unique_and_cover_the_batch_result(spark, data_dir, ingest):
-    alerts = ingest._read(ingest.root + "/deal_alerts")
+    alerts = ingest.deal_alerts()
     ids = [r["listing_id"] for r in alerts.collect()]
     assert len(ids) == len(set(ids))
     batch = S.deal_alert_rows(build_listings(read_search_pages(spark, data_dir)))
@@ -76,3 +76,12 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_dir, tmp_pa
     first.limit(20).write.mode("append").parquet(landing)
     resumed = S.run_page_ingest(spark, landing, store, ckpt)
     assert _rows(resumed.table("listings"), BUILT_COLUMNS) == _rows(build_listings(pages).select(*BUILT_COLUMNS))
+
+
+def test_batches_without_good_pages_give_empty_tables(spark, data_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_search_pages(spark, data_dir).where("status != 200").limit(5).coalesce(1).write.parquet(landing)
+    store = S.run_page_ingest(spark, landing, str(tmp_path / "store"), str(tmp_path / "ckpt"),
+                              outputs=("listings", "first_seen", "deal_alerts"))
+    assert store.table("listings").count() == store.table("first_seen").count() == 0
+    assert store.deal_alerts().count() == 0
