@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from resalelens.functions.timeparts import hours_between, utc_date
 from resalelens.operators.dedup import first_by
-from resalelens.operators.flatten import build_listings, flatten_page_nodes
+from resalelens.operators.flatten import flatten_page_nodes
 from resalelens.operators.pages import OK_STATUS, accepted_pages, classify_landings
 
 LATE_AFTER_HOURS = 24
@@ -93,8 +93,3 @@ def late_landings(pages: DataFrame, runs: DataFrame, after_hours: int = LATE_AFT
     return (joined.where(F.unix_micros("fetched_at") - F.unix_micros("started_at") > after_hours * 3_600_000_000)
             .select("fetch_id", "run_id", "category", "page", "started_at", "fetched_at",
                     delay.alias("delay_hours")))
-
-
-def build_and_count(pages: DataFrame) -> DataFrame:
-    """Totals of the deduplicated table built from landed pages."""
-    return collection_totals(build_listings(pages))

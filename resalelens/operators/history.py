@@ -105,13 +105,6 @@ LATEST_COLUMNS = ("listing_id", "title", "brand", "list_price", "price", "discou
                   "tag", "run_id", "first_seen_at", "last_seen_at")
 
 
-def latest_state(listings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per listing id: its row from the latest run containing it, with first/last seen."""
-    s = sightings(listings, runs).withColumn("first_seen_at", F.col("started_at")) \
-        .withColumn("last_seen_at", F.col("started_at"))
-    return merge_latest(s.select(*LATEST_COLUMNS, "started_at"))
-
-
 def merge_latest(state: DataFrame) -> DataFrame:
     """Fold rows of the latest-state shape (plus started_at of their run) by listing id.
 
