@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 10  # a standard error of about 3 %
 NEAR = 0.15
 MOST_BROADCAST = 1_000_000
+SAYS_SOMETHING = r"[\p{L}\p{N}]"
 
 
 def line_hash(line: Column) -> Column:
@@ -24,11 +25,11 @@ def bounded(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
 
 
-def frequent_lines(docs: DataFrame, min_sites: int, min_words: int, text_col: str, site_col: str) -> DataFrame:
+def frequent_lines(docs: DataFrame, min_sites: int, text_col: str, site_col: str) -> DataFrame:
     """Every occurrence (`line`, `site`, `place`) of lines on as many rows as sites are asked for, and on two sites or more."""
     lines = (docs.select(F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit("\0"))).alias("site"), F.col("_place").alias("place"),
                          F.explode(F.split(text_col, "\n")).alias("text"))
-             .where(F.regexp_count("text", F.lit("[^ \t\r]+")) >= min_words)
+             .where(F.col("text").rlike(SAYS_SOMETHING))
              .select(line_hash(F.col("text")).alias("line"), "site", "place"))
     often = (lines.groupBy("line").agg(F.count("*").alias("n"), F.min("site").alias("a"), F.max("site").alias("b"))
              .where((F.col("n") >= min_sites) & (F.col("a") != F.col("b"))).select("line").checkpoint())
@@ -44,18 +45,18 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return estimates.where(sure).select("line").unionByName(near.where(F.col("exact") >= min_sites).select("line")).checkpoint()
 
 
-def remove_spread_lines(docs: DataFrame, min_sites: int = 5, min_words: int = 4, most_removed: float = 0.5, id_col: str = "doc_id",
+def remove_spread_lines(docs: DataFrame, min_sites: int = 5, most_removed: float = 0.5, id_col: str = "doc_id",
                         text_col: str = "text", site_col: str = "source", removed_col: str | None = None) -> DataFrame:
     """The rows and columns of `docs`, without the lines that stand on at least `min_sites` sites.
 
-    Lines of fewer than `min_words` words stay. A text that would lose more than the share
+    Lines without a letter or digit stay. A text that would lose more than the share
     `most_removed` of its characters stays whole: its lines are spread because the document
     itself is copied, which is for document-level deduplication to settle. `removed_col`
     adds the number of lines removed (and replaces a column of that name). Null and empty
     texts stay; a null site counts as a site; line order and all other columns stay.
     """
     keyed = docs.withColumn("_place", F.xxhash64(id_col, text_col))
-    lines = frequent_lines(keyed, min_sites, min_words, text_col, site_col)
+    lines = frequent_lines(keyed, min_sites, text_col, site_col)
     drop = lines.join(bounded(spread_lines(lines, min_sites)), "line").groupBy(F.col("place").alias("_place")).agg(F.collect_set("line").alias("_drop"))
     parts = F.split(text_col, "\n")
     kept = F.filter(parts, lambda line: ~F.array_contains("_drop", line_hash(line)))

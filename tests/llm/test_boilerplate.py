@@ -14,7 +14,7 @@ def rows():
             own = [" ".join(rng.choices("abcdefghijklmnop", k=12)) + f" {site} {page}" for _ in range(6)]
             own += [(" " + s.upper() if page else s) for s, k in shared.items() if site < k]
             rng.shuffle(own)
-            out.append((len(out), "\n".join([*own, "Read more", ""]), None if site == 3 else f"site{site}"))
+            out.append((len(out), "\n".join([*own, "Read more", "©", ""]), None if site == 3 else f"site{site}"))
     copied = "\n".join("copied page line with words " + str(k) for k in range(8))
     out += [(1000 + k, copied, f"site{k}") for k in range(12)]
     return out + [(2000, None, "site1"), (2001, "", None), (None, "footer number 11 of many sites\n" + "own words here " * 9, "site1"), out[0]]
@@ -24,7 +24,7 @@ def plain(rows, min_sites):
     sites = defaultdict(set)
     for _, text, site in rows:
         for line in (text or "").split("\n"):
-            if len(line.split()) >= 4:
+            if any(map(str.isalnum, line)):
                 sites[line.strip().lower()].add(site)
     for i, text, site in rows:
         kept = [x for x in (text or "").split("\n") if len(sites.get(x.strip().lower(), ())) < min_sites]
@@ -41,6 +41,12 @@ def test_lines_on_many_sites_go(spark):
     assert [r["line"] for r in counted] == [0]
 
 
+def test_short_lines_go_and_signs_stay(spark):
+    own = [" ".join(f"own{k}{w}" for w in "abcdefgh") for k in range(6)]
+    docs = spark.createDataFrame([(k, f"{own[k]}\nRead more\n***\n2024\nÉté", f"s{k}") for k in range(6)], "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in remove_spread_lines(docs).collect()) == [f"{x}\n***" for x in own]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert remove_spread_lines(empty).collect() == []
