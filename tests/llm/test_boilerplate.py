@@ -21,15 +21,22 @@ def rows():
 
 
 def plain(rows, min_sites):
-    sites = defaultdict(set)
-    for _, text, site in rows:
-        for line in (text or "").split("\n"):
-            if any(map(str.isalnum, line)):
-                sites[line.strip().lower()].add(site)
+    key = lambda line: line.strip().lower()
+    said = lambda text: [x for x in (text or "").split("\n") if any(map(str.isalnum, x))]
+
+    def on_many_sites(texts):
+        sites = defaultdict(set)
+        for text, site, among in texts:
+            for line in said(text):
+                if among is None or key(line) in among:
+                    sites[key(line)].add(site)
+        return {line for line, s in sites.items() if len(s) >= min_sites}
+
+    spread = on_many_sites((text, site, None) for _, text, site in rows)
+    shared = lambda text: sum(len(x) + 1 for x in said(text) if key(x) in spread)
+    found = on_many_sites((text, site, spread) for _, text, site in rows if text and shared(text) <= 0.5 * (len(text) + 1))
     for i, text, site in rows:
-        kept = [x for x in (text or "").split("\n") if len(sites.get(x.strip().lower(), ())) < min_sites]
-        new = "\n".join(kept)
-        yield i, new if text and len(new) >= 0.5 * len(text) else text, site
+        yield i, text and "\n".join(x for x in text.split("\n") if key(x) not in found), site
 
 
 def test_lines_on_many_sites_go(spark):
@@ -47,6 +54,16 @@ def test_short_lines_go_and_signs_stay(spark):
     assert sorted(r["text"] for r in remove_spread_lines(docs).collect()) == [f"{x}\n***" for x in own]
 
 
+def test_short_texts_lose_long_footers_and_copies_stay(spark):
+    """Six sites share a footer; three more texts are shorter than it, and one article is copied to all sites."""
+    footer = "\n".join(f"footer line {k} with quite a few more words" for k in range(6))
+    article = "\n".join(f"copied article line {k} with quite a few more words" for k in range(9))
+    own = [" ".join(f"own{k}word{w}" for w in range(60)) for k in range(6)]
+    texts = [*own, "Sold.", "Moved to May.", "", *[article] * 6, *[f"{article}\nEdited on site {k}" for k in range(6)]]
+    docs = spark.createDataFrame([(k, f"{x}\n{footer}", f"s{k % 6}") for k, x in enumerate(texts)], "doc_id long, text string, source string")
+    assert [r["text"] for r in remove_spread_lines(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert remove_spread_lines(empty).collect() == []
