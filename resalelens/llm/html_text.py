@@ -33,7 +33,10 @@ ad ads advert adverts advertisement advertising alert banner breadcrumb breadcru
 copyright disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related replies reply
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+#: Those that mark what follows an article even if it is made of articles itself.
+AFTER_WORDS = frozenset("comment comments disqus related replies reply".split())
 MAIN_TAGS = frozenset(["article", "main"])
+NEVER_SIDE = MAIN_TAGS | {"html", "body"}
 CONTAINERS = MAIN_TAGS | SIDE_TAGS | frozenset("header div section ul ol dl table figure blockquote fieldset details".split())
 BLOCKS = CONTAINERS | frozenset("""p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption pre address hr center
 summary legend body html head""".split())
@@ -47,6 +50,15 @@ SHORT, LONG = 70, 200
 MOST_LINKED, FEW_STOP, MANY_STOP = 0.5, 0.1, 0.25
 
 
+@dataclass
+class Container:
+    parent: int
+    main: bool  # inside an article
+    side: bool  # a menu, advert or the like by its tag, or what follows an article
+    named: bool = False  # the same by its names, which only count if it holds no article
+    holds: bool = False  # holds an article
+
+
 @dataclass
 class Block:
     text: str
@@ -74,14 +86,15 @@ def page_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order. Tags may be left open; a page may end anywhere."""
     page = UNSEEN.sub(" ", page)
     blocks, parts, linked, link = [], [], 0, False
-    open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, container, main, side
-    containers, at = 0, 0
+    open_tags = [("", 0)]  # tag, container
+    containers, at, begun = [Container(0, False, False)], 0, False
 
     def end_block() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, linked, *open_tags[-1][1:]))
+            place = open_tags[-1][1]
+            blocks.append(Block(text, linked, place, containers[place].main, False))
         parts, linked = [], 0
 
     for m in [*TAG.finditer(page), None]:
@@ -106,14 +119,27 @@ def page_blocks(page: str) -> list[Block]:
                 while open_tags.pop()[0] != tag:
                     pass
         elif tag and tag not in VOID and not m[3].endswith("/"):
-            _, place, main, side = open_tags[-1]
+            place = open_tags[-1][1]
+            main = containers[place].main
             names = {w for x in NAMED.findall(m[3] or "") for w in re.split(r"[\s_-]+", "".join(x).lower())}
-            outside = tag in SIDE_TAGS or bool(names & SIDE_WORDS) or not main and (tag == "header" or "header" in names)
-            if tag in CONTAINERS or outside:
+            if tag in NEVER_SIDE:  # but comments are articles inside an article
+                names = names & AFTER_WORDS if tag == "article" and ("article" in (x[0] for x in open_tags)) else set()
+            side = tag in SIDE_TAGS or not main and tag == "header" or begun and bool(names & AFTER_WORDS)
+            named = bool(names & SIDE_WORDS) or not main and "header" in names
+            if tag in CONTAINERS or side or named:
                 end_block()
-                containers += 1
-                open_tags.append((tag, containers, main or tag in MAIN_TAGS, side or outside))
+                if tag in MAIN_TAGS:
+                    begun = begun or tag == "article"
+                    while not containers[place].holds:
+                        containers[place].holds = True
+                        place = containers[place].parent
+                containers.append(Container(open_tags[-1][1], main or tag in MAIN_TAGS, side, named))
+                open_tags.append((tag, len(containers) - 1))
     end_block()
+    for c in containers:  # parents come first
+        c.side = c.side or c.named and not c.holds or containers[c.parent].side
+    for b in blocks:
+        b.side = containers[b.place].side
     return blocks
 
 

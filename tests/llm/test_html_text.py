@@ -16,6 +16,11 @@ CASES = {
     f'<script>var t="</p><article>";</script><!-- <p>no</p> --><article><p>a<b>b</b>c &eacute;&#233;&nbsp;d</p><style>p{{}}</style><aside>{PROSE}</aside></article>': "abc éé d",
     '<article><header><h1 title="a > b">Title</h1></header><p>if a < b then</p><p hidden': "Title\n\nif a < b then",
     f"<header><p>{PROSE}</p></header><article>only text": "only text",
+    f'<body class="no-sidebar header-fixed"><div class="content-sidebar-wrap"><main id=search><article class="post tag-social"><p>{PROSE}</p></article></main>'
+    f'<div class="sidebar"><p>{PROSE}</p></div></div>': PROSE,
+    f'<div class="content-sidebar"><article><p>{PROSE}</p></article><div id="comments"><article><p>{PROSE}</p></article></div></div>': PROSE,
+    f'<article><p>{PROSE}</p><article class="comment-body"><p>{PROSE}</p></article></article>': PROSE,
+    f'<body class="content-sidebar"><div><p>{PROSE}</p></div>': PROSE,
 }
 
 
