@@ -48,6 +48,16 @@ def test_plan_meets_targets(spark, monkeypatch):
     assert [tuple(r) for r in plan_mix(docs).collect()] == [tuple(r) for r in got]
 
 
+def test_long_texts_keep_no_short_ones_out(spark):
+    """Half of each source is wanted; its long text comes early in some sources and late in others."""
+    docs = spark.createDataFrame([(k, "w " * (k % 7 + 1 if k % 300 else 900), f"s{k // 300}") for k in range(3600)], "doc_id long, text string, source string")
+    taken = Counter()
+    for r in plan_mix(docs, weights=(1,), share=0.5).collect():
+        taken[r["doc_id"] // 300] += r["taken"]
+        target = r["target"]
+    assert len(taken) == 12 and all(abs(n - target) <= 3 for n in taken.values())
+
+
 def test_tilt_moves_words_in_time(spark):
     docs = spark.createDataFrame([(k, "w", "ab"[k % 2]) for k in range(2000)], "doc_id long, text string, source string")
     got = plan_mix(docs, weights=(1, 1), share=1.0, tilts=(0.8, -0.8)).join(docs, "doc_id").collect()
