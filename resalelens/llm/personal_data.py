@@ -1,10 +1,11 @@
 """Personal data: fixed formats, and more identifiers found by bootstrapped context patterns.
 
 Emails, IP addresses, card and phone numbers have formats of their own. Other identifiers are
-known by the label before them ("token = ...", "Kundennummer: ..."). Entities that are certain
-by their form are the seeds. Labels and the values behind them make a graph: a label gains
-confidence from the share of its values that are believed, a value from its labels, and after
-a few rounds the values of confident labels are identifiers too, whatever their form.
+known by the label before them ("token = ...", "Kundennummer: ...") or by the one to three words
+before or after them ("my passport number is ..."). Entities that are certain by their form are
+the seeds. These patterns and their values make a graph: a pattern gains confidence from the share
+of its values that are believed, a value from its patterns, and after a few rounds the values of
+confident patterns are identifiers too, whatever their form.
 """
 
 from __future__ import annotations
@@ -25,9 +26,14 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile("[:=]")
 NOISE = " \t\r\n\"'`*$%&#!?.,;()[]{}<>|"
-VALUE = re.compile(r"""[\s"'`*$%&#!(\[{<]*([^\s"'`<>]+)""")
+#: Short groups of digits and capitals with single spaces between them, the last with a digit.
+GROUPS = r"""[A-Z0-9]{2,5}(?:\x20[A-Z0-9]{2,5}){0,8}\x20(?=[A-Z]*[0-9])[A-Z0-9]{2,5}(?![^\s"'`<>.,;:!?)\]}])"""
+VALUE = re.compile(rf"""[\s"'`*$%&#!(\[{{<]*({GROUPS}|[^\s"'`<>]+)""")
+NUMBERED = re.compile(rf"""(?<![^\s"'`<>(\[{{])(?:{GROUPS}|[^\s"'`<>0-9]*+[0-9][^\s"'`<>]*)""")
 LABEL_CHARS = 60
-ROUNDS = 3
+MOST_WORDS = 3
+LEAST_SPECIFIC = 0.2
+ROUNDS = 5
 MOST_BROADCAST = 1_000_000
 
 
@@ -81,6 +87,45 @@ def labelled_values(text: str, known: list[tuple[int, int, int]]) -> Iterator[tu
             yield label + m[0], core, start, end, spanned or certain(core), not spanned and len(core) >= 6 and any(map(str.isdigit, core))
 
 
+def context_patterns(text: str, start: int, end: int) -> Iterator[str]:
+    """The one to three words before, and those after, what stands from `start` to `end`, on the same line."""
+    before = text[max(0, start - LABEL_CHARS):start].rpartition("\n")
+    after = text[end:end + LABEL_CHARS].partition("\n")
+    ahead, behind = before[2].split(), after[0].split()
+    if start > LABEL_CHARS and not before[1]:  # the outermost word may be cut
+        ahead = ahead[1:]
+    if end + LABEL_CHARS < len(text) and not after[1]:
+        behind = behind[:-1]
+    ahead, behind = ([w for x in words if (w := x.strip(NOISE + ":=").lower())] for words in (ahead, behind))
+    for k in range(1, MOST_WORDS + 1):
+        if k <= len(ahead):
+            yield " ".join(ahead[-k:]) + " _"
+        if k <= len(behind):
+            yield "_ " + " ".join(behind[:k])
+
+
+def pattern_values(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int, bool, bool]]:
+    """What `labelled_values` yields, and the same by surrounding words for formats, labelled values and words with digits."""
+    covered = bytearray(len(text))
+    places = {(start, end): (True, False) for start, _, end in known}
+    for start, end in places:
+        covered[start:end] = b"\1" * (end - start)
+    for found in labelled_values(text, known):
+        yield found
+        start, end, seed, fresh = found[2:]
+        if fresh and 1 not in covered[start:end]:
+            places[start, end] = seed, fresh
+            covered[start:end] = b"\1" * (end - start)
+    for m in NUMBERED.finditer(text):
+        core = m[0].rstrip(NOISE + ":=")
+        start = m.start() + len(core) - len(core := core.lstrip(NOISE))
+        if len(core) >= 6 and 1 not in covered[start:start + len(core)]:
+            places[start, start + len(core)] = certain(core), True
+    for (start, end), (seed, fresh) in places.items():
+        for pattern in context_patterns(text, start, end):
+            yield pattern, text[start:end], start, end, seed, fresh
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """`docs` (id, place, text) with formats and labelled values instead of text."""
 
@@ -91,7 +136,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 found = sorted(format_spans(text))
                 spans.append([dict(zip(("start", "kind", "end"), s)) for s in found])
-                values.append([dict(zip(("label", "value", "start", "end", "seed", "fresh"), v)) for v in labelled_values(text, found)])
+                values.append([dict(zip(("label", "value", "start", "end", "seed", "fresh"), v)) for v in pattern_values(text, found)])
             yield pa.RecordBatch.from_arrays([b["id"], b["place"], pa.array(spans, span), pa.array(values, value)], ["id", "place", "base", "found"])
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
@@ -101,8 +146,20 @@ def scan(docs: DataFrame) -> DataFrame:
                            "found array<struct<label:string,value:string,start:bigint,end:bigint,seed:boolean,fresh:boolean>>")
 
 
+def common_patterns(found: DataFrame, texts: DataFrame, support: int) -> DataFrame:
+    """Surrounding words of `found` whose rarest word mostly stands elsewhere in `texts` (text), so that they say nothing."""
+    often = (found.where(F.col("label").startswith("_ ") | F.col("label").endswith(" _")).groupBy("label").agg(F.count("*").alias("times"))
+             .where(F.col("times") >= support).withColumn("word", F.explode(F.array_remove(F.split("label", " "), "_"))).checkpoint())
+    sought = often.select("word").distinct()
+    sought = F.broadcast(sought) if sought.count() <= MOST_BROADCAST else sought
+    words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select(F.btrim("word", F.lit(NOISE + ":=")).alias("word"))
+    counts = words.join(sought, "word", "left_semi").groupBy("word").agg(F.count("*").alias("all"))
+    return (often.join(counts, "word").groupBy("label").agg(F.min("all").alias("all"), F.first("times").alias("times"))
+            .where(F.col("times") < LEAST_SPECIFIC * F.col("all")).select("label").checkpoint())
+
+
 def confident_labels(found: DataFrame, confidence: float, support: int) -> DataFrame:
-    """Labels of `found` (label, value, seed) that `support` or more distinct values bear out."""
+    """Labels and other patterns of `found` (label, value, seed) that `support` or more distinct values bear out."""
     edges = found.groupBy("label", F.xxhash64("value").alias("value")).agg(F.max("seed").cast("double").alias("seed")).checkpoint()
     belief = edges.withColumn("belief", F.col("seed"))
     for turn in range(ROUNDS):
@@ -110,6 +167,7 @@ def confident_labels(found: DataFrame, confidence: float, support: int) -> DataF
         if turn + 1 < ROUNDS:
             small = F.broadcast(labels) if labels.count() <= MOST_BROADCAST else labels
             values = edges.join(small, "label").where(F.col("n") >= support).groupBy("value").agg(F.max("trust").alias("trust"))
+            values = values.withColumn("trust", F.when(F.col("trust") >= confidence, 1.0).otherwise(F.col("trust")))
             belief = edges.join(values, "value", "left").withColumn("belief", F.greatest("seed", F.coalesce("trust", F.lit(0.0))))
     return labels.where((F.col("trust") >= confidence) & (F.col("n") >= support)).select("label").checkpoint()
 
@@ -123,7 +181,7 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.8, support: int =
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text"))
     seen = scan(rows).checkpoint()
     found = seen.select("place", F.explode("found").alias("f")).select("place", "f.*")
-    labels = confident_labels(found, confidence, support)
+    labels = confident_labels(found.join(common_patterns(found, rows, support), "label", "left_anti"), confidence, support)
     labels = F.broadcast(labels) if labels.count() <= MOST_BROADCAST else labels
     more = (found.where("fresh").join(labels, "label").groupBy("place")
             .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("labelled")).alias("kind"), "end")).alias("more")))

@@ -40,3 +40,16 @@ def test_confident_labels_find_unseen_identifiers(spark):
     assert found == [("100", "labelled", 9, 15), ("100", "labelled", 9, 15), ("None", "email", 5, 19)]
     assert all([(s["start"], s["end"]) for s in r["spans"]] == [(9, 39)] for r in got if r["doc_id"] is not None and r["doc_id"] < 30)
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_around_identifiers_find_more(spark):
+    """All keys and numbers are invented. Numbers found in prose make a label known, and that finds one more."""
+    key = lambda k: f"a1b2c3d4e5f6a7b8c9d0e{k}"
+    rows = [f"I said my passport number is {key(k)} today" for k in range(40)]
+    rows += [f"Well, my passport number is X12345{k}, as I said" for k in range(10, 22)]
+    rows += [f"Kundennummer: X12345{k}" for k in range(10, 22)]
+    rows += ["Kundennummer: 48213377", "Kundennummer: DE89 3704 0044 05", "sold 1234567 pieces", "passport number is unknown"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    got = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    want = [[key(k)] for k in range(40)] + [[f"X12345{k}"] for k in range(10, 22)] * 2 + [["48213377"], ["DE89 3704 0044 05"], [], []]
+    assert [got[k] for k in range(len(rows))] == want
