@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from resalelens.llm.boilerplate import remove_spread_lines
 from resalelens.llm.html_text import extract_text
 from resalelens.llm.language import identify_language, learn_languages
+from resalelens.llm.licence_texts import NAMES, TEXTS
+from resalelens.llm.licences import find_licences
 from resalelens.llm.mixing import plan_mix
 from resalelens.llm.neighbours import nearest_neighbours
 from resalelens.llm.ngram_join import ngram_components
@@ -88,3 +90,20 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_personal_data(documents(spark, sf_dir)).select(
         "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(4)],
         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+#: Licence names whose places are reported one by one.
+NAMED_LICENCES = ("mit license", "apache license", "general public license")
+
+
+def licence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and the places of the three commonest names."""
+    found = find_licences(documents(spark, sf_dir), [name for _, name in NAMES], [text for _, text in TEXTS])
+    label = F.array(*[F.lit(label) for label, _ in (*NAMES, *TEXTS)])
+    base = [k for k, (_, name) in enumerate(NAMES) if name in NAMED_LICENCES]
+    named = F.filter("spans", lambda s: s["template"].isin(base))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.get(label, s["template"])))), ",")
+    first = F.transform(named, lambda s: s["start"])
+    return found.select("doc_id", "n_words", F.size(named).cast("bigint").alias("n_base"), F.array_min(first).alias("first_word"),
+                        F.array_max(first).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
