@@ -21,6 +21,7 @@ from resalelens.llm.neighbours import nearest_neighbours
 from resalelens.llm.ngram_join import ngram_components
 from resalelens.llm.packing import pack_documents
 from resalelens.llm.personal_data import KINDS, find_personal_data
+from resalelens.llm.prefix_trie import prefix_trie, turns_in_order
 from resalelens.llm.quality import judge_quality
 from resalelens.llm.tokens import token_counts
 
@@ -107,3 +108,17 @@ def licence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(named).cast("bigint").alias("n_base"), F.array_min(first).alias("first_word"),
                         F.array_max(first).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The openings that conversations share once they are rebuilt around common ones.
+
+    Conversation c takes its first h turns, h from 0 to 5 by a checksum of c, from the conversation
+    whose number is c rounded down to hundreds, and goes on with its own turns after the first h.
+    """
+    own = turns_in_order(spark.read.parquet(f"{sf_dir}/conversations.parquet")).checkpoint()
+    opening = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("lead"), F.slice("turns", 1, 5).alias("opening"))
+    h = (F.crc32(F.col("conv_id").cast("string")) % 6).cast("int")
+    rebuilt = F.concat(F.slice(F.coalesce("opening", F.array().cast("array<string>")), F.lit(1), h),
+                       F.slice("turns", h + 1, F.greatest(F.size("turns"), F.lit(1))))
+    return prefix_trie(own.withColumn("lead", F.expr("conv_id - conv_id % 100")).join(opening, "lead", "left").select("conv_id", rebuilt.alias("turns")))
