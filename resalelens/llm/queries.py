@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalelens.llm.boilerplate import remove_spread_lines
+from resalelens.llm.filter_audit import failure_counts, filter_interactions
 from resalelens.llm.html_text import extract_text
 from resalelens.llm.language import identify_language, learn_languages
 from resalelens.llm.licence_texts import NAMES, TEXTS
@@ -24,6 +25,7 @@ from resalelens.llm.personal_data import KINDS, find_personal_data
 from resalelens.llm.prefix_trie import prefix_trie, turns_in_order
 from resalelens.llm.quality import judge_quality
 from resalelens.llm.tokens import token_counts
+from resalelens.session import fresh_dir
 
 
 def vocabulary() -> str:
@@ -122,3 +124,11 @@ def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
     rebuilt = F.concat(F.slice(F.coalesce("opening", F.array().cast("array<string>")), F.lit(1), h),
                        F.slice("turns", h + 1, F.greatest(F.size("turns"), F.lit(1))))
     return prefix_trie(own.withColumn("lead", F.expr("conv_id - conv_id % 100")).join(opening, "lead", "left").select("conv_id", rebuilt.alias("turns")))
+
+
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How five text filters overlap in each language, whatever their order: A short, B repetitive, C shouting, D symbols, E copied."""
+    path = f"{sf_dir}/documents.parquet"
+    docs = (spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", str(1 << 38))
+            .parquet(path[:-1] + "[t]"))  # a stream takes a folder or a pattern, and this pattern matches either kind of table
+    return filter_interactions(failure_counts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), fresh_dir(spark, "filter_audit")))
