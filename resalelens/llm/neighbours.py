@@ -103,11 +103,9 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """`id` and `v` of the rows that can be compared: finite, not zero and of the most common length."""
-    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
+    """`id` and `v` of the rows that can be compared to others: finite and not zero."""
+    return vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
         F.col("id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
-    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (length["n"] if length else 0))
 
 
 def rank_block(k: int):
@@ -141,8 +139,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     must reach. Vectors that are null, zero, of another length, or hold a null or a number that
     is not finite take no part, nor do null ids. Other columns are ignored.
     """
-    asked = usable(vectors.where(is_query), id_col, vector_col)
     rows = usable(vectors, id_col, vector_col)
+    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    alike = F.size("v") == (length["n"] if length else 0)  # the commonest length
+    rows, asked = rows.where(alike), usable(vectors.where(is_query), id_col, vector_col).where(alike)
     sample = [r["v"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").collect()]
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

@@ -48,3 +48,9 @@ def test_partitions_are_balanced_and_keep_neighbours():
     graph = neighbour_graph(x, 10)
     label = balanced_partition(x, graph, 8, rng)
     assert np.bincount(label).max() <= math.ceil(1.1 * 800 / 8) and (label[graph] == label[:, None]).mean() > 0.7
+
+
+def test_queries_of_another_length_take_no_part(spark):
+    rows = [(k, [1.0, float(k)], "") for k in range(1, 9)] + [(20, [1.0, 2.0, 3.0], ""), (40, [1.0, 2.0, 3.0], "")]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(8, 20, 40), k=2).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in got) == [(8, 6), (8, 7)]
