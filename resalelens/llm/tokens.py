@@ -85,6 +85,7 @@ class Encoder:
         self.letters = {c: before.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)} if before and self.by_unit else {}
         probe = "the straßeñéàÿ".split()
         self.by_model = self.by_unit and self.by_case and self._ids(probe) == [self._word_ids(w) for w in probe]
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _word_ids(self, word: str) -> list[int]:
@@ -114,10 +115,10 @@ class Encoder:
             ends = np.flatnonzero(ids == self.mark)
             yield ids[ids != self.mark], np.diff(ends, prepend=-1) - 1
 
-    def _learn(self, keys: np.ndarray, units: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, units: list[str], any_case: bool) -> None:
         """Adds new, distinct units; most are plain words, which the model takes without the library's text steps."""
         if self.by_model:
-            units = [u.lower() if u.isascii() else u for u in units]
+            units = [u.lower() if any_case and u.isascii() else u for u in units]
             plain = np.array([PLAIN.fullmatch(u) is not None for u in units], bool)
             words = [self._word_ids(u) for u, p in zip(units, plain) if p]
             self._store([(np.fromiter(chain.from_iterable(words), np.uint32), np.array([len(x) for x in words], np.int64))], keys[plain])
@@ -148,7 +149,9 @@ class Encoder:
                 yield np.array([len(x) for x in each], np.int64), np.fromiter(chain.from_iterable(each), np.uint32) if with_ids else None
                 continue
             starts, ends = self._units(data, offsets)
-            keys = hashes(data, starts, ends, self.by_case)
+            folded = data.tobytes().lower() if self.by_case else b""
+            any_case = self.by_case and not any(t in folded for t in self.added)  # an added token counts as written only
+            keys = hashes(data, starts, ends, any_case)
             rows = self.table.find(keys)
             if (rows < 0).any():
                 if self.table.n > MOST_UNITS:
@@ -157,7 +160,7 @@ class Encoder:
                 new = np.flatnonzero(rows < 0)
                 distinct, where = np.unique(keys[new], return_index=True)
                 raw = data.tobytes()
-                self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[new[where]].tolist(), ends[new[where]].tolist())])
+                self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[new[where]].tolist(), ends[new[where]].tolist())], any_case)
                 rows[new] = self.table.find(keys[new])
             first, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
             sums = np.concatenate([[0], np.cumsum(sizes)])
