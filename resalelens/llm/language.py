@@ -24,14 +24,15 @@ from resalelens.llm.tokens import UnitTable
 from resalelens.llm.wordhash import byte_set, chunks, hashes, spans
 from resalelens.llm.worker import held
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile("[a-z]+")
 UNKNOWN = "und"
 NO_LETTER = byte_set(bytes(c for c in range(128) if not chr(c).isalpha()))
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
+MOST_CELLS = 1 << 18
 
 
 class Automaton:
-    """Suffix automaton of a text; `edges` maps (state, character) to a state."""
+    """Suffix automaton of a text, as sorted arrays: an edge is a state and a character, and leads to a state."""
 
     def __init__(self, text: str):
         link, length, out = [-1], [0], [{}]
@@ -59,26 +60,48 @@ class Automaton:
                         p = link[p]
                     link[q] = link[new] = copy
             last = new
-        self.edges = {s << 21 | ord(ch): t for s, d in enumerate(out) for ch, t in d.items()}
+        edges = np.array([(s << 21 | ord(ch), t) for s, d in enumerate(out) for ch, t in d.items()], np.int64).reshape(-1, 2)
+        order = np.argsort(edges[:, 0])
+        self.edges, self.targets = np.append(edges[order, 0], 2**62), np.append(edges[order, 1], 0).astype(np.int32)
         self.bits = math.log2(len(text) + 2)
 
-    def phrases(self, word: str) -> int:
-        """Longest matches needed to spell `word`; a character never seen is a phrase."""
-        get, n, state = self.edges.get, 0, 0
-        for ch in word:
-            step = get(state << 21 | ord(ch))
-            if step is None:
-                n += state != 0
-                step = get(ord(ch))
-                if step is None:
-                    n, step = n + 1, 0
-            state = step
-        return n + (state != 0)
+    def _step(self, edges: np.ndarray) -> np.ndarray:
+        """Where each edge leads, -1 if there is none."""
+        at = np.searchsorted(self.edges, edges)
+        return np.where(self.edges[at] == edges, self.targets[at], -1)
+
+    def phrases(self, words: list[str]) -> np.ndarray:
+        """Longest matches needed to spell each word; a character never seen is a phrase."""
+        out = np.zeros(len(words), np.int64)
+        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        while order:  # words of about equal length at once, one character a step
+            longest = len(words[order[-1]])
+            some = [order.pop() for _ in range(min(len(order), max(1, MOST_CELLS // (longest + 1))))]
+            text = np.zeros((longest, len(some)), np.int64)
+            for k, w in enumerate(some):
+                text[:len(words[w]), k] = np.frombuffer(words[w].encode("utf-32-le", "surrogatepass"), np.uint32)
+            state, n = np.zeros(len(some), np.int64), np.zeros(len(some), np.int64)
+            for chars in text:
+                at = np.flatnonzero(chars)
+                step = self._step(state[at] << 21 | chars[at])
+                ended = np.flatnonzero(step < 0)
+                again = self._step(chars[at[ended]])
+                n[at[ended]] += (state[at[ended]] != 0).astype(np.int64) + (again < 0)
+                step[ended] = np.maximum(again, 0)
+                state[at] = step
+            out[some] = n + (state != 0)
+        return out
+
+
+def letter_runs(word: str) -> list[str]:
+    """Runs of letters in lower case; digits, signs and numbers of other kinds part them."""
+    word = word.lower()
+    return LETTERS.findall(word) if word.isascii() else "".join(c if c.isalpha() else " " for c in word).split()
 
 
 def reference_text(texts: list[str], most_chars: int) -> str:
     """The distinct words of `texts` in order of first use, spaced, up to `most_chars` characters."""
-    words = dict.fromkeys(w for t in texts for w in LETTERS.findall(t.lower()))
+    words = dict.fromkeys(w for t in texts for w in letter_runs(t))
     out, size = [], 0
     for w in words:
         size += len(w) + 1
@@ -93,12 +116,12 @@ def learn_languages(labelled: DataFrame, sample_docs: int = 200, sample_chars: i
                     lang_col: str = "lang") -> dict[str, Automaton]:
     """An automaton per language from a bounded sample of labelled rows.
 
-    Per language at most `sample_docs` texts of up to `longest_doc` characters are read, those
-    with the smallest hashes of their ids, and at most `sample_chars` characters of their
+    Per language at most `sample_docs` texts are read, those with the smallest hashes of their
+    ids, each up to `longest_doc` characters, and at most `sample_chars` characters of their
     distinct words are kept. Rows with a null text or language teach nothing.
     """
-    rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .where("lang is not null and text is not null").where(F.length("text").between(1, longest_doc)))
+    rows = (labelled.select(F.col(id_col).alias("id"), F.substring(text_col, 1, longest_doc).alias("text"), F.col(lang_col).alias("lang"))
+            .where("lang is not null and text != ''"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "size")
     chosen = (rows.select("id", "lang", F.length("text").alias("size")).withColumn("k", F.row_number().over(order))
               .where(F.col("k") <= sample_docs).select("id", "lang").distinct())
@@ -120,8 +143,10 @@ class WordPhrases:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         """A word needs what its runs of letters need."""
-        new = np.array([[sum(a.phrases(f" {run} ") for run in runs) for a in self.model]
-                        for runs in (LETTERS.findall(w.lower()) for w in words)], np.int32)
+        runs = [letter_runs(w) for w in words]
+        ends = np.cumsum([0, *map(len, runs)])
+        flat = [f" {run} " for some in runs for run in some]
+        new = np.stack([np.diff(np.append(0, np.cumsum(a.phrases(flat)))[ends]) for a in self.model], axis=1).astype(np.int32)
         while self.table.n + len(new) > len(self.counts):
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
         self.counts[self.table.n:self.table.n + len(new)] = new

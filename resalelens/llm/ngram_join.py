@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resalelens.llm.wordhash import WHITE, byte_set, chunks, hashes, mix, spans
+from resalelens.llm.worker import release
 from resalelens.operators.components import connected_components
 
 SPACE = byte_set(WHITE)
@@ -125,6 +126,7 @@ def signed_sets(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
     """`id`, `place` (finds the row again), `n` n-grams, `cls` (equal for equal sets) and, once a task and class, `keys`."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         signatures, seen = Signatures(num, den), set()
         for batch in batches:
             n, cls, keys = [], [], []
@@ -143,37 +145,63 @@ def signed_sets(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {kind}, place bigint, n bigint, cls bigint, keys array<bigint>")
 
 
+class Unreached:
+    """Inverted lists of the n-grams of sets that no link has reached yet."""
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, members: np.ndarray):
+        self.sets, self.sizes, self.left = sets, sizes, np.zeros(len(sets), bool)
+        self.left[members] = True
+        self._list(members)
+
+    def _list(self, members: np.ndarray) -> None:
+        grams = np.concatenate([self.sets[k] for k in members]) if len(members) else np.zeros(0, np.uint64)
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner, self.listed, self.gone = grams[order], np.repeat(members, self.sizes[members])[order], len(members), 0
+
+    def drop(self, some: np.ndarray) -> None:
+        self.gone += int(self.left[some].sum())
+        self.left[some] = False
+        if 2 * self.gone > self.listed:
+            self._list(np.flatnonzero(self.left))
+
+    def linked(self, k: int, num: int, den: int) -> np.ndarray:
+        """Unreached sets with a Jaccard similarity of at least num/den to set `k`."""
+        a, b = np.searchsorted(self.grams, self.sets[k]), np.searchsorted(self.grams, self.sets[k], "right")
+        size = b - a
+        owner, common = np.unique(self.owner[np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())], return_counts=True)
+        return owner[self.left[owner] & (den * common >= num * (self.sizes[owner] + self.sizes[k] - common))]
+
+
 def block_links(words: int, num: int, den: int):
-    """Links between the two sides of a pair of blocks, as a spanning forest."""
+    """Links between the two sides of a pair of blocks, as a spanning forest.
+
+    The search goes on from each set reached to those not reached yet, so a group of near copies
+    costs about one comparison a member, not one a pair.
+    """
 
     def find(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        release()
         cls, side = table["cls"].to_pylist(), table["side"].to_numpy()
         sets = [s for part in table["text"].chunks for s in shingle_sets(part, words)]
         sizes = np.array([len(s) for s in sets])
+        sides = [Unreached(sets, sizes, np.flatnonzero(side == 0))]
         within = table["i"][0].as_py() == table["j"][0].as_py()
-        left = np.flatnonzero(side == 0)
-        grams = np.concatenate([sets[k] for k in left]) if len(left) else np.zeros(0, np.uint64)
-        order = np.argsort(grams, kind="stable")
-        grams, owner = grams[order], np.repeat(left, sizes[left])[order]
-        root, out = list(range(len(sets))), []
-
-        def top(k: int) -> int:
-            while root[k] != k:
-                root[k] = root[root[k]]
-                k = root[k]
-            return k
-
-        for k in left if within else np.flatnonzero(side == 1):
-            a, b = np.searchsorted(grams, sets[k]), np.searchsorted(grams, sets[k], "right")
-            size = b - a
-            at = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
-            common = np.bincount(owner[at], minlength=len(sets))
-            for other in np.flatnonzero((common > 0) & (den * common >= num * (sizes + sizes[k] - common))):
-                x, y = top(int(k)), top(int(other))
-                if x != y:
-                    root[max(x, y)] = min(x, y)
-                    out.append((cls[k], cls[other]))
+        if not within:
+            sides.append(Unreached(sets, sizes, np.flatnonzero(side == 1)))
+        out = []
+        for seed in np.flatnonzero(side == 0).tolist():
+            if not sides[0].left[seed]:
+                continue
+            sides[0].drop(np.array([seed]))
+            reached = [seed]
+            while reached:
+                k = reached.pop()
+                other = sides[0 if within else 1 - side[k]]
+                new = other.linked(k, num, den)
+                if len(new):
+                    other.drop(new)
+                    reached += new.tolist()
+                    out += [(cls[k], cls[x]) for x in new]
         return pa.table({"a": pa.array([x for x, _ in out], pa.int64()), "b": pa.array([y for _, y in out], pa.int64())})
 
     return find

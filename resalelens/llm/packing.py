@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resalelens.llm.tokens import encoder
+from resalelens.llm.worker import release
 
 GROUP_PIECES = 12_000
 WEIGHTS = (1.0, 0.001, 0.001)
@@ -100,6 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, most_documents: int | N
     dealt = pieces.repartition(groups).sortWithinPartitions(F.desc("length"), *[c for c in pieces.columns if c != "length"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         held, rows, first = [], 0, 0
         for batch in batches:
             held.append(batch)

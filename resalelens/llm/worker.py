@@ -11,3 +11,8 @@ def held(key: Hashable, make: Callable[[], object]) -> object:
         _HELD.clear()
         _HELD[key] = make()
     return _HELD[key]
+
+
+def release() -> None:
+    """Lets go of what earlier operators kept; called by those that keep nothing themselves."""
+    _HELD.clear()
