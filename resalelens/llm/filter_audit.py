@@ -5,6 +5,8 @@ fails a text that a smaller document id has too, which later files can still cha
 text, the stream's state keeps the smallest id so far. When a smaller one arrives, the earlier
 document is taken out of the counts as passing and put back as failing. Counts are kept per part,
 set of failed filters and label, at most a few hundred rows a part, and give every order's figures.
+The state takes about 100 bytes a text, where the session keeps streaming state: in memory, or with
+the RocksDB provider on disk.
 """
 
 from __future__ import annotations
@@ -13,13 +15,12 @@ import hashlib
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resalelens.llm.wordhash import WHITE, byte_set, chunks, hashes, spans
@@ -28,8 +29,6 @@ SPACE, CAPITAL, SYMBOL = byte_set(WHITE), byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CHARACTER = np.arange(256) & 0xC0 != 0x80  # bytes that begin a character
 NO_ID = 2**63 - 1
 MOST_KEPT = 1 << 16
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def prose_failures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -86,46 +85,41 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def update_lowest(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counts by new rows of one text. All but those with the smallest id are copies."""
-    lowest, cells = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
-    changes, before = Counter(), lowest
-    held = dict(cells)
+    """Changes of the counts by new rows of a group of texts. All rows of a text but those with its smallest id are copies.
+
+    The state maps the digest of each text to its smallest id and how many rows of each cell have it.
+    """
+    known = json.loads(state.get[0]) if state.exists else {}
+    changes: Counter = Counter()
     for frame in frames:
-        for cell, n, i, n_lowest in zip(frame["cell"], frame["n"].tolist(), frame["id"].tolist(), frame["n_lowest"].tolist()):
+        for digest, cell, n, i, n_lowest in zip(frame["digest"], frame["cell"], *(frame[c].tolist() for c in ("n", "id", "n_lowest"))):
             changes[cell, True] += n
-            if lowest is None or i < lowest:
-                lowest, cells = i, {}
-            if i == lowest:
-                cells[cell] = cells.get(cell, 0) + n_lowest
-    for some, sign in ((held, -1), (cells, 1)):  # retracts the earlier smallest id, even if it stays
-        for cell, n in some.items():
-            changes[cell, False] += sign * n
-            changes[cell, True] -= sign * n
-    if lowest != before or cells != held:
-        state.update((lowest, json.dumps(cells)))
+            text = digest.hex()
+            lowest, cells = known.get(text, (None, {}))
+            if lowest is not None and i > lowest:
+                continue
+            if i != lowest:  # takes back what the earlier smallest id counted
+                for old, m in cells.items():
+                    changes[old, False] -= m
+                    changes[old, True] += m
+                cells = {}
+            changes[cell, False] += n_lowest
+            changes[cell, True] -= n_lowest
+            known[text] = i, cells | {cell: cells.get(cell, 0) + n_lowest}
+    state.update((json.dumps(known),))
     some = [(cell, copy, n) for (cell, copy), n in changes.items() if n]
     yield pd.DataFrame(some, columns=["cell", "copy", "n"])
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, whose size memory doesn't bound."""
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STORE, before)
-
-
 def failure_counts(docs: DataFrame, labels: DataFrame, folder: str, judge: Callable[[np.ndarray, np.ndarray], np.ndarray] = prose_failures,
-                   copy_bit: int = 16, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
+                   copy_bit: int = 16, groups: int = 1 << 20, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
     """Documents per part, `fails` (bits of the failed filters), quality and toxic, from a stream of documents.
 
     All files that `docs` has now are read in micro-batches. Counts and state stay in `folder`; a later
     call with the same folder reads only new files and gives the counts of all. A null text is empty
     and a null part is ''; a null id is larger than any other. Rows that repeat the smallest id of their
-    text all pass as originals. `labels` has doc_id, quality and toxic; an unlabelled document counts as 0 in both.
+    text all pass as originals. The texts' state lies in `groups` groups, best of some dozens of texts
+    each; their number must stay the same for a folder. `labels` has doc_id, quality and toxic; an unlabelled document counts as 0 in both.
     """
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("quality"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
@@ -133,14 +127,13 @@ def failure_counts(docs: DataFrame, labels: DataFrame, folder: str, judge: Calla
     cell = F.to_json(F.struct("part", "fails", F.coalesce("quality", F.lit(0)).alias("quality"), F.coalesce("toxic", F.lit(0)).alias("toxic")))
     changes = (rows.join(marks, "id", "left").select("id", "digest", cell.alias("cell"))
                .mapInArrow(counted, "digest binary, cell string, n bigint, id bigint, n_lowest bigint")
-               .groupBy("digest").applyInPandasWithState(update_lowest, "cell string, copy boolean, n bigint", "lowest bigint, cells string", "append", "NoTimeout"))
+               .withColumn("texts", F.pmod(F.xxhash64("digest"), F.lit(groups))).groupBy("texts")
+               .applyInPandasWithState(update_lowest, "cell string, copy boolean, n bigint", "texts string", "append", "NoTimeout"))
 
     def keep(batch: DataFrame, number: int) -> None:
         batch.groupBy("cell", "copy").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counts/batch={number}")
 
-    with state_on_disk(docs.sparkSession):
-        stream = changes.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    stream.awaitTermination()
+    changes.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
     counts = docs.sparkSession.read.schema("cell string, copy boolean, n bigint").parquet(f"{folder}/counts")
     named = F.from_json("cell", "part string, fails int, quality int, toxic int")
     return (counts.groupBy("cell", "copy").agg(F.sum("n").alias("n")).where("n != 0")

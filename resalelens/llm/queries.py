@@ -129,6 +129,8 @@ def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How five text filters overlap in each language, whatever their order: A short, B repetitive, C shouting, D symbols, E copied."""
     path = f"{sf_dir}/documents.parquet"
-    docs = (spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", str(1 << 38))
+    table = spark.read.parquet(path)
+    docs = (spark.readStream.schema(table.schema).option("maxBytesPerTrigger", str(1 << 38))
             .parquet(path[:-1] + "[t]"))  # a stream takes a folder or a pattern, and this pattern matches either kind of table
-    return filter_interactions(failure_counts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), fresh_dir(spark, "filter_audit")))
+    return filter_interactions(failure_counts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), fresh_dir(spark, "filter_audit"),
+                                              groups=table.count() // 64 + 1))
