@@ -32,3 +32,8 @@ def first_tag(tags="tags") -> Column:
 def normal_form(text) -> Column:
     """Spaces trimmed at both ends, then lower-cased; used to spot spelling variants."""
     return F.lower(F.trim(_c(text)))
+
+
+def title_words(text) -> Column:
+    """Words of a text in order: runs of letters and decimal digits in lower case, accents kept."""
+    return F.regexp_extract_all(F.lower(_c(text)), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))

@@ -25,20 +25,24 @@ def sightings(listings: DataFrame, runs: DataFrame) -> DataFrame:
     return firsts.join(runs.select("run_id", "started_at"), "run_id", "inner")
 
 
-def _run_order() -> list[Column]:
+def run_order() -> list[Column]:
     return [F.col("started_at"), F.col("run_id")]
 
 
+def latest_run(sights: DataFrame) -> Column:
+    """The id of the last run that saw any listing, as a scalar subquery."""
+    return sights.agg(F.max(F.struct(*run_order()))["run_id"]).scalar()
+
+
 def listing_lifetimes(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per listing: first and last sighting, how many runs, first and last price, and
     whether its last sighting is in the latest run that has any rows."""
     s = sightings(listings, runs)
-    latest = s.agg(F.max(F.struct(*_run_order()))["run_id"]).scalar()
     per_id = s.groupBy("listing_id").agg(
-        F.min(F.struct(*_run_order(), F.col("price"))).alias("_first"),
-        F.max(F.struct(*_run_order(), F.col("price"))).alias("_last"),
+        F.min(F.struct(*run_order(), F.col("price"))).alias("_first"),
+        F.max(F.struct(*run_order(), F.col("price"))).alias("_last"),
         F.count(F.lit(1)).alias("n_runs"))
-    return (per_id.withColumn("_latest_run", latest).select(
+    return (per_id.withColumn("_latest_run", latest_run(s)).select(
         "listing_id",
         F.col("_first.run_id").alias("first_run_id"), F.col("_last.run_id").alias("last_run_id"),
         F.col("_first.started_at").alias("first_seen_at"), F.col("_last.started_at").alias("last_seen_at"),
@@ -49,7 +53,7 @@ def listing_lifetimes(listings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def listing_price_changes(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Every change of a listing's current price from one sighting to the next."""
-    w = Window.partitionBy("listing_id").orderBy(*_run_order())
+    w = Window.partitionBy("listing_id").orderBy(*run_order())
     s = (sightings(listings, runs)
          .withColumn("prev_run_id", F.lag("run_id").over(w))
          .withColumn("prev_price", F.lag("price").over(w)))
@@ -63,7 +67,7 @@ def listing_price_changes(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def new_listings_per_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: distinct listings seen, and how many were never seen in an earlier run."""
     s = sightings(listings, runs)
-    first_runs = (s.groupBy("listing_id").agg(F.min(F.struct(*_run_order()))["run_id"].alias("run_id"))
+    first_runs = (s.groupBy("listing_id").agg(F.min(F.struct(*run_order()))["run_id"].alias("run_id"))
                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_new")))
     per_run = s.groupBy("run_id", "started_at").agg(F.count(F.lit(1)).alias("n_listings"))
     return (per_run.join(first_runs, "run_id", "left")
@@ -78,7 +82,7 @@ def _same(a: Column, b: Column) -> Column:
 def version_history(sights: DataFrame) -> DataFrame:
     """Versions of each listing from its sightings: a new version whenever the tracked
     attributes differ from the previous sighting's (NULL equals NULL)."""
-    w = Window.partitionBy("listing_id").orderBy(*_run_order())
+    w = Window.partitionBy("listing_id").orderBy(*run_order())
     prev = {c: F.lag(c).over(w) for c in TRACKED}
     unchanged = None
     for c in TRACKED:
@@ -123,6 +127,17 @@ def merge_latest(state: DataFrame) -> DataFrame:
         F.col("_last.started_at").alias("started_at")).select(*LATEST_COLUMNS, "started_at")
 
 
+def latest_listings(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per listing id: its latest sighting, and when it was first and last seen."""
+    return merge_latest(latest_state(listings, runs)).select(*LATEST_COLUMNS)
+
+
+def latest_state(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sightings in the shape that `merge_latest` folds."""
+    return (sightings(listings, runs).withColumn("first_seen_at", F.col("started_at")).withColumn("last_seen_at", F.col("started_at"))
+            .select(*LATEST_COLUMNS, "started_at"))
+
+
 def subcategory_price_trend_monthly(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean price per subcategory and UTC month of the run's start."""
     per_run = runs.select("run_id", utc_month("started_at").alias("month"))
@@ -149,7 +164,7 @@ def price_drops(listings: DataFrame, runs: DataFrame, min_drop_pct: int = 20) ->
     with prev_price > 0. drop_pct is the fall as a percentage of the previous price, to one
     decimal. The window per listing is bounded by its number of runs.
     """
-    w = Window.partitionBy("listing_id").orderBy(*_run_order())
+    w = Window.partitionBy("listing_id").orderBy(*run_order())
     s = (sightings(listings, runs)
          .withColumn("prev_run_id", F.lag("run_id").over(w))
          .withColumn("prev_price", F.lag("price").over(w)))
@@ -169,7 +184,7 @@ def _sequenced_runs(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """
     present = listings.where(F.col("listing_id").isNotNull()).groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
     return (runs.select("run_id", "started_at").join(present, "run_id", "left_semi")
-            .select("run_id", "started_at", F.row_number().over(Window.orderBy(*_run_order())).alias("seq")))
+            .select("run_id", "started_at", F.row_number().over(Window.orderBy(*run_order())).alias("seq")))
 
 
 STORE_ACTIVITY_COLUMNS = ("store_path", "run_id", "started_at", "n_listings", "n_added", "n_removed",

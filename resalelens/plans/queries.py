@@ -7,8 +7,8 @@ the query's DataFrame. Jobs that store results write under the shared work folde
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalelens.operators import (approx, clusters, collection, fair_price, history, market, pages, quality,
-                                  reports)
+from resalelens.operators import (approx, clusters, collection, dynamics, fair_price, history, market, offers, pages,
+                                  quality, reports)
 from resalelens.operators.dedup import dedup_listings
 from resalelens.operators.flatten import build_listings, flatten_page_nodes
 from resalelens.plans import jobs
@@ -334,6 +334,28 @@ def subcategory_price_trend_monthly(spark, data_dir):
     return history.subcategory_price_trend_monthly(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
 
 
+def time_on_market(spark, data_dir):
+    return dynamics.time_on_market(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+def same_listing_price_index(spark, data_dir):
+    return dynamics.same_listing_price_index(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+# Current offers compared, for sellers and buyers.
+
+def _latest(spark, data_dir):
+    return history.latest_listings(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+def seller_pricing_advice(spark, data_dir):
+    return offers.seller_pricing_advice(_latest(spark, data_dir))
+
+
+def item_price_comparison(spark, data_dir):
+    return offers.item_price_comparison(_latest(spark, data_dir))
+
+
 # Graph and model.
 
 def relisted_item_clusters(spark, data_dir):

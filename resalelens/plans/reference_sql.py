@@ -346,3 +346,37 @@ FROM (SELECT subcategory, count(price) AS n_priced, {_mean('price')} AS avg_pric
              stddev_samp(CAST(price AS DOUBLE)) AS sd, avg(CAST(price AS DOUBLE)) AS m,
              quantile_disc(price, 0.25) AS p25, quantile_disc(price, 0.5) AS p50, quantile_disc(price, 0.75) AS p75
       FROM listing_rows GROUP BY subcategory)"""
+
+_LATEST = f"""(SELECT * FROM {_SIGHTINGS} QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY started_at DESC, run_id DESC) = 1)"""
+
+SELLER_PRICING_ADVICE_SQL = f"""
+WITH l AS MATERIALIZED (SELECT *, {_cents('price')} AS p FROM {_LATEST} WHERE price IS NOT NULL),
+     c AS (SELECT a.listing_id, a.store_path, a.price, a.p, count(b.listing_id) AS n_comparables, count(*) FILTER (WHERE b.p < a.p) AS n_cheaper,
+                  list_sort(list(b.p) FILTER (WHERE b.p IS NOT NULL)) AS others
+           FROM l a LEFT JOIN l b ON a.subcategory IS NOT DISTINCT FROM b.subcategory AND a.brand IS NOT DISTINCT FROM b.brand
+                AND a.is_used IS NOT DISTINCT FROM b.is_used AND a.store_path IS DISTINCT FROM b.store_path GROUP BY ALL),
+     m AS (SELECT *, others[(n_comparables + 1) // 2] + others[n_comparables // 2 + 1] AS twice FROM c)
+SELECT listing_id, store_path, price, n_comparables, n_cheaper, {_round_ratio('twice', '200', 2)} AS market_median,
+       {_round_ratio('(2 * p - twice) * 100', 'twice', 1)} AS gap_pct
+FROM m"""
+
+ITEM_PRICE_COMPARISON_SQL = f"""
+WITH o AS (SELECT *, lower(trim(brand, ' ')) AS b, list_sort(list_distinct(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{Nd}}]+'))) AS words
+           FROM {_LATEST} WHERE price > 0),
+     i AS (SELECT b, words, is_used, count(*) AS n_offers, count(DISTINCT store_path) AS n_stores,
+                  arg_min((listing_id, store_path, price), (price, listing_id)) AS best, list((store_path, price)) AS every
+           FROM o WHERE len(words) > 0 AND b NOT IN ('', 'sem marca') GROUP BY ALL HAVING count(DISTINCT store_path) > 1)
+SELECT b AS brand, words, is_used, n_offers, n_stores, best[1] AS best_listing_id, best[2] AS best_store_path, best[3] AS best_price,
+       list_min([x[2] for x in every if x[1] <> best[2]]) AS next_price
+FROM i"""
+
+TIME_ON_MARKET_SQL = f"""
+WITH s AS {_SIGHTINGS}, latest AS (SELECT arg_max(run_id, (started_at, run_id)) AS run_id FROM s),
+     d AS (SELECT arg_min(category, (started_at, run_id)) AS category, arg_min_null(has_discount, (started_at, run_id)) AS has_discount,
+                  CAST((epoch_us(max(started_at)) - epoch_us(min(started_at))) // 86400000000 AS INT) AS day,
+                  arg_max(run_id, (started_at, run_id)) <> (SELECT run_id FROM latest) AS gone
+           FROM s GROUP BY listing_id),
+     e AS (SELECT category, has_discount, day, count(*) FILTER (WHERE gone) AS n_left,
+                  (SELECT count(*) FROM d x WHERE x.category = d.category AND x.has_discount IS NOT DISTINCT FROM d.has_discount AND x.day >= d.day) AS n_at_risk
+           FROM d GROUP BY ALL)
+SELECT *, product(1 - n_left / n_at_risk) OVER (PARTITION BY category, has_discount ORDER BY day) AS survival FROM e WHERE n_left > 0"""

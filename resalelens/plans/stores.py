@@ -10,7 +10,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from resalelens.operators import history
 from resalelens.session import work_dir
@@ -60,9 +59,7 @@ def merge_into_latest(latest_rows: DataFrame, base: str) -> DataFrame:
 
 def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:
     """Upsert the sightings of listing rows into the latest-listing store by listing id."""
-    s = (history.sightings(listings, runs)
-         .withColumn("first_seen_at", F.col("started_at")).withColumn("last_seen_at", F.col("started_at")))
-    return merge_into_latest(s.select(*history.LATEST_COLUMNS, "started_at"), base)
+    return merge_into_latest(history.latest_state(listings, runs), base)
 
 
 def merge_runs_into_history(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:

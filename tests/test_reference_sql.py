@@ -53,6 +53,9 @@ CASES = [
     (q.subcategory_price_dispersion, R.SUBCATEGORY_PRICE_DISPERSION_SQL),
     (q.daily_collection_volume, R.DAILY_COLLECTION_VOLUME_SQL),
     (q.late_landings, R.LATE_LANDINGS_SQL),
+    (q.seller_pricing_advice, R.SELLER_PRICING_ADVICE_SQL),
+    (q.item_price_comparison, R.ITEM_PRICE_COMPARISON_SQL),
+    (q.time_on_market, R.TIME_ON_MARKET_SQL),
 ]
 
 
