@@ -1,8 +1,9 @@
 """End-to-end jobs: collection, exports, publishing and the report suite.
 
-Each job reads landed tables, runs operators as one lazy plan per output, and writes its
-results under the shared work folder (see session.work_dir). A result that later steps
-read again is written once and read back, so the plan behind it runs once.
+Each job reads landed tables, runs operators as one lazy plan per output, and stores its
+results under lasting names (see sinks.tables), each run replacing the one before. A result
+that later steps read again is written once and read back, so the plan behind it runs once.
+`source` names where the data come from; results of different sources are kept apart.
 """
 
 from dataclasses import dataclass
@@ -10,21 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resalelens.layouts import HEADERS
 from resalelens.operators import collection, pages, reports
+from resalelens.operators.dedup import first_by
 from resalelens.operators.flatten import BUILT_COLUMNS, build_listings, flatten_page_nodes
 from resalelens.schemas import ARRIVAL, LISTING_ROWS
-from resalelens.session import fresh_dir
-from resalelens.sinks.csv_export import render_lines, write_lines
-from resalelens.sinks.tables import publish, read_version, write_version
-from resalelens.sources.exports import classify_lines, parse_listing_lines, rejected_lines
+from resalelens.sinks.csv_export import publish_export
+from resalelens.sinks.tables import merge, publish
+from resalelens.sources import exports
 
 
 @dataclass
 class CollectionResult:
-    """What a collection job wrote and what it reports at the end."""
+    """What a collection job stored, and its closing report."""
     listings: DataFrame
-    listings_path: str
     export_path: str | None = None
     lines: DataFrame | None = None
     quarantine: DataFrame | None = None
@@ -33,58 +32,42 @@ class CollectionResult:
     preview: DataFrame | None = None
 
 
-def build_listings_strict_job(landed_pages: DataFrame) -> CollectionResult:
-    """Scripted collection: strict page policy, first arrival per listing, written as the
-    listing table; rejected landings are written to a quarantine table with their reason."""
-    spark = landed_pages.sparkSession
+def build_listings_strict_job(landed_pages: DataFrame, source: str = "") -> CollectionResult:
+    """Scripted collection: strict page policy, first arrival per listing, stored as
+    `collected_listings`; rejected landings are stored with their reason."""
     built = build_listings(landed_pages, pages.STRICT, dedup=True).select(*BUILT_COLUMNS)
-    path = write_version(built, "tables/collected_listings")
-    quarantine = publish(pages.quarantined_pages(landed_pages), "quarantined_pages")
-    return CollectionResult(listings=read_version(spark, path, built.schema), listings_path=path,
-                            quarantine=quarantine)
+    return CollectionResult(listings=publish(built, "collected_listings", source=source),
+                            quarantine=publish(pages.quarantined_pages(landed_pages), "quarantined_pages", source=source))
 
 
-def build_listings_lenient_job(landed_pages: DataFrame) -> CollectionResult:
+def build_listings_lenient_job(landed_pages: DataFrame, source: str = "") -> CollectionResult:
     """Browser collection: lenient page policy, every sighting kept, exported in the
     browser layout."""
-    spark = landed_pages.sparkSession
-    flat = flatten_page_nodes(landed_pages, pages.LENIENT)
-    path = write_version(flat, "tables/collected_sightings")
-    rows = read_version(spark, path, flat.schema)
-    export = fresh_dir(spark, "exports", "browser")
-    lines = render_lines(rows, "browser")
-    write_lines(lines, export, HEADERS["browser"])
-    return CollectionResult(listings=rows, listings_path=path, export_path=export, lines=lines)
-
-
-def collect_to_csv_job(landed_pages: DataFrame, preview_rows: int = 5) -> CollectionResult:
-    """The scripted collector end to end: build, export as the scripted CSV layout, and
-    report listings per category, totals and the first listings in arrival order."""
-    spark = landed_pages.sparkSession
-    result = build_listings_strict_job(landed_pages)
-    export = fresh_dir(spark, "exports", "script")
-    lines = render_lines(result.listings, "script")
-    write_lines(lines, export, HEADERS["script"])
-    result.export_path, result.lines = export, lines
-    result.category_counts = collection.category_listing_counts(landed_pages)
-    result.totals = collection.collection_totals(result.listings)
-    result.preview = result.listings.orderBy(*ARRIVAL).limit(preview_rows)
+    rows = publish(flatten_page_nodes(landed_pages, pages.LENIENT), "collected_sightings", source=source)
+    export, lines = publish_export(rows, "browser_collection", "browser", source)
+    return CollectionResult(listings=rows, export_path=export, lines=lines)
+
+
+def collect_to_csv_job(landed_pages: DataFrame, preview_rows: int = 5, source: str = "") -> CollectionResult:
+    """The scripted collector end to end: build, export as the scripted CSV layout, and store the
+    closing report: listings per category, totals and the first listings in arrival order."""
+    result = build_listings_strict_job(landed_pages, source)
+    result.export_path, result.lines = publish_export(result.listings, "script_collection", "script", source)
+    result.category_counts = publish(collection.category_listing_counts(landed_pages), "collection_category_counts", source=source)
+    result.totals = publish(collection.collection_totals(result.listings), "collection_totals", source=source)
+    result.preview = publish(result.listings.orderBy(*ARRIVAL).limit(preview_rows), "collection_preview", source=source)
     return result
 
 
-def export_listings_csv(listings: DataFrame, layout: str) -> tuple[str, DataFrame]:
-    """Write listing rows in a collector layout to a new export folder."""
-    spark = listings.sparkSession
-    export = fresh_dir(spark, "exports", layout)
-    lines = render_lines(listings, layout)
-    write_lines(lines, export, HEADERS[layout])
-    return export, lines
+def export_listings_csv(listings: DataFrame, layout: str, source: str = "") -> tuple[str, DataFrame]:
+    """Write listing rows in a collector layout, replacing the previous export of that layout."""
+    return publish_export(listings, f"{layout}_listings", layout, source)
 
 
-def publish_listing_table(listings: DataFrame, name: str = "listings") -> DataFrame:
+def publish_listing_table(listings: DataFrame, name: str = "listings", source: str = "") -> DataFrame:
     """Store listing rows partitioned by category and register them as `name`."""
     return publish(listings.select(*LISTING_ROWS.fieldNames()), name, partition_by=("category",),
-                   schema=LISTING_ROWS)
+                   schema=LISTING_ROWS, source=source)
 
 
 SEVEN_REPORTS = (
@@ -98,13 +81,13 @@ SEVEN_REPORTS = (
 )
 
 
-def report_suite_job(listings: DataFrame) -> DataFrame:
+def report_suite_job(listings: DataFrame, source: str = "") -> DataFrame:
     """Publish one version of the listing table, run the seven reports over it, store each
     report as its own table and return (report, n_rows)."""
-    table = publish_listing_table(listings)
+    table = publish_listing_table(listings, source=source)
     counts = []
     for name, report in SEVEN_REPORTS:
-        stored = publish(report(table), f"report_{name}")
+        stored = publish(report(table), f"report_{name}", source=source)
         counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
@@ -112,9 +95,23 @@ def report_suite_job(listings: DataFrame) -> DataFrame:
     return out.select("report", F.col("n_rows").cast("bigint"))
 
 
-def load_listing_exports_job(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse exported CSV lines; rejected lines go to a quarantine table. Returns the
-    parsed rows and the stored rejected lines."""
-    classified = classify_lines(export_lines)
-    rejected = publish(rejected_lines(classified), "rejected_export_lines")
-    return parse_listing_lines(classified), rejected
+def load_listing_exports_job(export_lines: DataFrame, source: str = "") -> tuple[DataFrame, DataFrame]:
+    """Parse exported CSV lines. Rejected lines are stored as `rejected_export_lines`, and files whose
+    header is not that of their layout as `export_header_faults`. Returns the parsed rows and the
+    rejected lines."""
+    classified = exports.classify_lines(export_lines)
+    publish(exports.file_headers(export_lines).where("not is_valid").drop("is_valid"), "export_header_faults", source=source)
+    return exports.parse_listing_lines(classified), publish(exports.rejected_lines(classified), "rejected_export_lines", source=source)
+
+
+def import_listing_exports_job(export_lines: DataFrame, source: str = "") -> DataFrame:
+    """Import exported CSV files into the lasting table `imported_listings`; returns it.
+
+    Files may come one by one, in any order and again: the table keeps each id's first row by file
+    name and line. Only files with the header of their layout count. What was set aside collects in
+    `import_rejected_lines` and `import_header_faults`.
+    """
+    classified, headers = exports.classify_lines(export_lines), exports.file_headers(export_lines)
+    merge(exports.rejected_lines(classified), "import_rejected_lines", lambda t: first_by(t, ["file_name", "line_no"], ["line"]), source)
+    merge(headers.where("not is_valid").drop("is_valid"), "import_header_faults", lambda t: first_by(t, ["file_name"], ["layout", "header"]), source)
+    return merge(exports.importable_listings(classified, headers), "imported_listings", exports.first_imported, source)

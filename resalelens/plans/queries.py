@@ -220,16 +220,16 @@ def flatten_page_nodes_query(spark, data_dir):
 
 
 def build_listings_strict(spark, data_dir):
-    return jobs.build_listings_strict_job(_pages(spark, data_dir)).listings
+    return jobs.build_listings_strict_job(_pages(spark, data_dir), data_dir).listings
 
 
 def build_listings_lenient(spark, data_dir):
-    return jobs.build_listings_lenient_job(_pages(spark, data_dir)).listings
+    return jobs.build_listings_lenient_job(_pages(spark, data_dir), data_dir).listings
 
 
 def quarantine_rejected_pages(spark, data_dir):
     from resalelens.sinks.tables import publish
-    return publish(pages.quarantined_pages(_pages(spark, data_dir)), "quarantined_pages")
+    return publish(pages.quarantined_pages(_pages(spark, data_dir)), "quarantined_pages", source=data_dir)
 
 
 def page_failure_rates(spark, data_dir):
@@ -263,25 +263,29 @@ def late_landings(spark, data_dir):
 
 
 def collect_to_csv(spark, data_dir):
-    return jobs.collect_to_csv_job(_pages(spark, data_dir)).lines
+    return jobs.collect_to_csv_job(_pages(spark, data_dir), source=data_dir).lines
 
 
 def browser_collect_to_csv(spark, data_dir):
-    return jobs.build_listings_lenient_job(_pages(spark, data_dir)).lines
+    return jobs.build_listings_lenient_job(_pages(spark, data_dir), data_dir).lines
 
 
 # Exports.
 
 def write_script_csv(spark, data_dir):
-    return jobs.export_listings_csv(_listings(spark, data_dir), "script")[1]
+    return jobs.export_listings_csv(_listings(spark, data_dir), "script", data_dir)[1]
 
 
 def write_browser_csv(spark, data_dir):
-    return jobs.export_listings_csv(_listings(spark, data_dir), "browser")[1]
+    return jobs.export_listings_csv(_listings(spark, data_dir), "browser", data_dir)[1]
 
 
 def load_listing_exports(spark, data_dir):
-    return jobs.load_listing_exports_job(read_export_lines(spark, data_dir))[0]
+    return jobs.load_listing_exports_job(read_export_lines(spark, data_dir), data_dir)[0]
+
+
+def import_listing_exports(spark, data_dir):
+    return jobs.import_listing_exports_job(read_export_lines(spark, data_dir), data_dir)
 
 
 def export_file_summary(spark, data_dir):
@@ -289,11 +293,11 @@ def export_file_summary(spark, data_dir):
 
 
 def publish_listing_table(spark, data_dir):
-    return jobs.publish_listing_table(_listings(spark, data_dir))
+    return jobs.publish_listing_table(_listings(spark, data_dir), source=data_dir)
 
 
 def report_suite(spark, data_dir):
-    return jobs.report_suite_job(_listings(spark, data_dir))
+    return jobs.report_suite_job(_listings(spark, data_dir), data_dir)
 
 
 # Listings across runs.

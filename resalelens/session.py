@@ -56,6 +56,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder that every session with the same settings finds again.
+
+    Spark puts checkpoints in a new subfolder for each session, so this one lies beside them.
+    """
+    root = spark.conf.get("spark.resalelens.workDir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return "/".join([(root or checkpoint_dir(spark).rsplit("/", 1)[0]).rstrip("/"), "lasting", *parts])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder under work_dir, for one run's output."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

@@ -2,14 +2,16 @@
 
 Each row becomes one rendered line in the JVM; the lines are written with Spark's text
 writer, and the first line of every task's output carries the header, so every output
-file starts with it. No row passes through Python.
+file starts with it. The first file holds the header alone, so an empty export has one too.
+No row passes through Python.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalelens.layouts import (BROWSER_FIELDS, FLAG_COLUMNS, HEADERS, MONEY_COLUMNS, SCRIPT_FIELDS,
                                 SEPARATOR)
+from resalelens.sinks.names import current, folder_of, replace
 
 # monotonically_increasing_id() keeps the record number within a partition in its lower
 # 33 bits, so a zero there marks the first row a task writes.
@@ -68,12 +70,12 @@ def render_lines(df: DataFrame, layout: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, header: str) -> None:
-    """Write rendered lines as UTF-8 text files, replacing the folder; each file starts
-    with the header."""
+    """Write rendered lines as UTF-8 text files into a new folder; each file starts with the header."""
     first = (F.monotonically_increasing_id() % _RECORD_BITS) == 0
     out = lines.select(F.when(first, F.concat(F.lit(header + "\n"), F.col("line")))
                        .otherwise(F.col("line")).alias("value"))
-    out.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    alone = lines.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
+    alone.unionByName(out).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def export_csv(df: DataFrame, path: str, layout: str = "script") -> DataFrame:
@@ -81,3 +83,21 @@ def export_csv(df: DataFrame, path: str, layout: str = "script") -> DataFrame:
     lines = render_lines(df, layout)
     write_lines(lines, path, HEADERS[layout])
     return lines
+
+
+def publish_export(df: DataFrame, name: str, layout: str = "script", source: str = "") -> tuple[str, DataFrame]:
+    """Export `df` under a lasting name, replacing the previous export; returns its folder and the lines."""
+    lines = render_lines(df, layout)
+
+    def write(folder: str) -> dict:
+        write_lines(lines, folder, HEADERS[layout])
+        return {"layout": layout}
+
+    return replace(df.sparkSession, folder_of(df.sparkSession, "exports", name, source), write), lines
+
+
+def current_export(spark: SparkSession, name: str, source: str = "") -> str | None:
+    """The folder with the files of the current export of that name."""
+    base = folder_of(spark, "exports", name, source)
+    _, entry = current(spark, base)
+    return entry and f"{base}/{entry['folder']}"

@@ -1,39 +1,73 @@
-"""Stored tables: each write goes to a new, immutable version folder, and the name is
-switched to it only after the write has finished, so readers see either the old or the
-new version, never a half-written one."""
+"""Stored tables that SQL reads by name, in this session and in later ones.
 
-from collections.abc import Sequence
+`publish` replaces a table and `merge` folds new rows into it. A later session calls `open_tables`
+once for the source and then queries the names with SQL.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from resalelens.session import fresh_dir
+from resalelens.sinks.names import Overtaken, current, folder_of, names_in, replace, switch
 
 
-def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
-    """Write df as Parquet into a new version folder under `base`; returns its path."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, base)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str], schema: StructType) -> dict:
+    """Partition columns are text and stored behind a mark, as a folder name can't tell '' from NULL."""
+    marked = df.withColumns({c: F.concat(F.lit("="), F.col(c)) for c in partition_by}) if partition_by else df
+    writer = marked.write.partitionBy(*partition_by) if partition_by else marked.write
+    writer.parquet(folder)
+    return {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
 
 
-def read_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def _open(spark: SparkSession, base: str, name: str, entry: dict) -> DataFrame:
+    schema, marked = StructType.fromJson(entry["schema"]), entry["partition_by"]
+    rows = spark.read.schema(schema).parquet(f"{base}/{entry['folder']}")
+    rows.select(*[F.substring(c, 2, 2**31 - 1).alias(c) if c in marked else F.col(c) for c in schema.fieldNames()]).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
-def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), schema=None) -> DataFrame:
-    """Store df as a new version and point the view `name` at it; returns the stored table.
+def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None, source: str = "") -> DataFrame:
+    """Stores df under `name`, replacing the previous version; returns the stored table.
 
-    Filters on a partition column of the stored table prune to that column's folders.
+    Filters on a partition column of the stored table prune to that column's folders. Tables of
+    different sources (folders of landed data) are kept apart.
     """
-    spark = df.sparkSession
-    path = write_version(df, f"tables/{name}", partition_by)
-    stored = read_version(spark, path, schema if schema is not None else df.schema)
-    stored.createOrReplaceTempView(name)
-    return spark.table(name)
+    base = folder_of(df.sparkSession, "tables", name, source)
+    replace(df.sparkSession, base, lambda folder: _write(df, folder, partition_by, schema or df.schema))
+    return stored_table(df.sparkSession, name, source)
+
+
+def merge(new: DataFrame, name: str, fold: Callable[[DataFrame], DataFrame], source: str = "") -> DataFrame:
+    """Folds rows into the table `name`: it becomes `fold` of its rows and the new ones together.
+
+    If another writer is faster, the fold runs again on that writer's table, so no update is lost.
+    """
+    spark, base = new.sparkSession, folder_of(new.sparkSession, "tables", name, source)
+    while True:
+        number, entry = current(spark, base)
+        rows = new if entry is None else _open(spark, base, name, entry).select(*new.columns).unionByName(new)
+        folder = uuid.uuid4().hex
+        entry = _write(fold(rows), f"{base}/{folder}", (), new.schema) | {"folder": folder}
+        try:
+            switch(spark, base, entry, number)
+            return stored_table(spark, name, source)
+        except Overtaken:
+            continue
+
+
+def stored_table(spark: SparkSession, name: str, source: str = "") -> DataFrame:
+    """The current version of a stored table, also registered for SQL under its name."""
+    base = folder_of(spark, "tables", name, source)
+    _, entry = current(spark, base)
+    if entry is None:
+        raise LookupError(f"no table {name!r} is stored for {source!r}")
+    return _open(spark, base, name, entry)
+
+
+def open_tables(spark: SparkSession, source: str = "") -> list[str]:
+    """Registers all stored tables of a source for SQL; returns their names."""
+    names = sorted(names_in(spark, folder_of(spark, "tables", source=source)))
+    return [n for n in names if current(spark, folder_of(spark, "tables", n, source))[1] is not None and stored_table(spark, n, source)]

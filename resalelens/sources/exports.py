@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from resalelens.functions.numeric import to_money
 from resalelens.functions.text import UNBRANDED
 from resalelens.layouts import HEADERS, SEPARATOR
+from resalelens.operators.dedup import first_by
 
 BOM = "﻿"
-# ';' followed by an even number of '"' up to the end of the line, i.e. outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CUT = "\n"  # never part of a line
 
 LISTING, BLANK, HEADER, REJECTED = "listing", "blank", "header", "rejected"
 
@@ -39,11 +39,11 @@ def _strip_bom(c: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line; a quoted field loses its quotes and "" becomes "."""
-    raw = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
-    return F.transform(raw, lambda f: F.when(
-        f.rlike('^"[\\s\\S]*"$'),
-        F.replace(F.regexp_extract(f, '^"([\\s\\S]*)"$', 1), F.lit('""'), F.lit('"')))
-        .otherwise(f))
+    # Of the parts between quotes, those with an even number stand outside.
+    parts = F.transform(F.split(text, '"', -1), lambda part, k: F.when(k % 2 == 0, F.replace(part, F.lit(SEPARATOR), F.lit(_CUT))).otherwise(part))
+    quoted = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    return F.transform(F.split(F.array_join(parts, '"'), _CUT, -1), lambda f: F.when(
+        quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def _flag(v: Column) -> Column:
@@ -58,7 +58,7 @@ def classify_lines(export_lines: DataFrame) -> DataFrame:
     headers = (export_lines.where(F.col("line_no") == 1)
                .select("file_name", F.split(_strip_bom(F.col("line")), SEPARATOR, -1).alias("_header_fields")))
     # Split each line once, in the scan stage, before it meets its file's header.
-    text = _strip_bom(F.col("line"))
+    text = F.when(F.col("line_no") == 1, _strip_bom(F.col("line"))).otherwise(F.col("line"))
     lines = (export_lines.select("file_name", "layout", "line_no", "line", text.alias("_text"))
              .select("*", split_fields(F.col("_text")).alias("_fields"),
                      (F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit(""))))
@@ -111,13 +111,27 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == F.lit(REJECTED)).select("file_name", "line_no", "line")
 
 
-def header_mismatches(export_lines: DataFrame) -> DataFrame:
-    """Files whose header differs from the header of their declared layout."""
+def file_headers(export_lines: DataFrame) -> DataFrame:
+    """Per file: its layout, the header found (NULL without a line 1), the one expected and whether they agree."""
     expected = F.create_map(*[x for name, h in HEADERS.items() for x in (F.lit(name), F.lit(h))])
-    return (export_lines.where(F.col("line_no") == 1)
-            .select("file_name", "layout", _strip_bom(F.col("line")).alias("header"))
+    first = F.max(F.when(F.col("line_no") == 1, _strip_bom(F.col("line"))))
+    return (export_lines.groupBy("file_name").agg(F.min("layout").alias("layout"), first.alias("header"))
             .withColumn("expected_header", F.try_element_at(expected, F.col("layout")))
-            .where(~F.col("header").eqNullSafe(F.col("expected_header"))))
+            .withColumn("is_valid", F.coalesce(F.col("header") == F.col("expected_header"), F.lit(False))))
+
+
+IMPORTED_COLUMNS = ("listing_id", "file_name", "line_no", "layout", *[c for c, _ in SOURCES[1:]])
+
+
+def importable_listings(classified: DataFrame, headers: DataFrame) -> DataFrame:
+    """Listings of files with a valid header, each id once."""
+    valid = headers.where("is_valid").select("file_name")
+    return first_imported(parse_listing_lines(classified).join(valid, "file_name", "left_semi").select(*IMPORTED_COLUMNS))
+
+
+def first_imported(rows: DataFrame) -> DataFrame:
+    """The first row of each listing id by file name, then line; ids are compared exactly."""
+    return first_by(rows, ["listing_id"], ["file_name", "line_no"])
 
 
 def export_file_summary(export_lines: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def brute_parse(lines):
     headers = {r["file_name"]: r["line"].lstrip("﻿") for r in lines if r["line_no"] == 1}
     kinds, rows = {}, []
     for r in lines:
-        text = r["line"][1:] if r["line"].startswith("﻿") else r["line"]
+        text = r["line"]  # a byte-order mark belongs to the encoding in line 1 only
         header = headers.get(r["file_name"])
         key = (r["file_name"], r["line_no"])
         if r["line_no"] == 1:
