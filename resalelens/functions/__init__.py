@@ -9,7 +9,6 @@ from resalelens.functions.numeric import (
 from resalelens.functions.text import (
     is_branded,
     subcategory_label,
-    first_tag,
 )
 from resalelens.functions.scores import (
     deal_score,
@@ -20,6 +19,6 @@ from resalelens.functions.scores import (
 
 __all__ = [
     "cents", "exact_mean", "exact_ratio", "to_money",
-    "is_branded", "subcategory_label", "first_tag",
+    "is_branded", "subcategory_label",
     "deal_score", "simple_deal_score", "price_band", "price_tier",
 ]

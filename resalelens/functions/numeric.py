@@ -91,6 +91,12 @@ def exact_mean(col, scale: int = 2) -> Column:
     return exact_ratio(F.sum(cents(c)), F.count(c) * 100, scale)
 
 
+def number_to_money(value) -> Column:
+    """A JSON number (a VARIANT) as decimal(18,2); NULL for anything else, a number in quotes included."""
+    v = _c(value)
+    return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(v, "$", "decimal(18,2)"))
+
+
 def to_money(col) -> Column:
     """Parse a text or number into decimal(18,2); NULL when it is not a number."""
     return _c(col).try_cast("decimal(18,2)")

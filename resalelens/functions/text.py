@@ -24,11 +24,6 @@ def is_branded(brand="brand", unbranded: str = UNBRANDED) -> Column:
     return b.isNotNull() & (b != F.lit(unbranded))
 
 
-def first_tag(tags="tags") -> Column:
-    """Text of the first tag, or '' when there is none."""
-    return F.coalesce(F.try_element_at(_c(tags), F.lit(1))["text"], F.lit(""))
-
-
 def normal_form(text) -> Column:
     """Spaces trimmed at both ends, then lower-cased; used to spot spelling variants."""
     return F.lower(F.trim(_c(text)))

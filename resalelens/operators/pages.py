@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resalelens.operators.dedup import first_by
+from resalelens.operators.joins import spread
 from resalelens.schemas import CORRUPT_RECORD, RESPONSE_BODY
 
 STRICT = "strict"
@@ -26,7 +27,7 @@ OUTCOMES = (TRANSPORT_ERROR, HTTP_STATUS, MALFORMED, EMPTY, OK)
 
 
 def parsed_body(body: Column) -> Column:
-    """The response body parsed with the declared schema (nodes kept as JSON text)."""
+    """The response body parsed with the declared schema."""
     return F.from_json(body, RESPONSE_BODY, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
 
 
@@ -44,8 +45,8 @@ def is_json_object(body: Column, parsed: Column) -> Column:
 
 
 def edges_of(parsed: Column) -> Column:
-    """The edges array, or NULL when the path is missing."""
-    return parsed["data"]["search"]["products"]["edges"]
+    """The elements of the edges array, or NULL when the path is missing or holds something else."""
+    return F.try_variant_get(parsed["data"]["search"]["products"]["edges"], "$", "array<variant>")
 
 
 def classify_landings(pages: DataFrame, keep_edges: bool = False) -> DataFrame:
@@ -93,9 +94,8 @@ def accepted_pages(pages: DataFrame, policy: str = STRICT, max_pages: int = MAX_
 
     Returns run_id, category, category_ord, page, fetch_id, n_edges (and fetched_at).
     """
-    lands = classify_landings(pages.where(F.col("page") < max_pages)
-                              .select("fetch_id", "run_id", "category", "category_ord", "page",
-                                      "status", "body", "fetched_at"))
+    low = pages.where(F.col("page") < max_pages).select("fetch_id", "run_id", "category", "category_ord", "page", "status", "body", "fetched_at")
+    lands = classify_landings(spread(low, pages.select("fetch_id")))
     counting = counting_landings(lands).withColumn("_fails", page_fails(policy))
     stop = F.min(F.when(F.col("_fails"), F.col("page"))).over(Window.partitionBy("run_id", "category"))
     kept = counting.withColumn("_stop", stop).where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from resalelens.functions.numeric import cents, cents_long, exact_mean, exact_ratio
 from resalelens.functions.scores import deal_score, price_band, simple_deal_score
 from resalelens.functions.text import is_branded, subcategory_label
+from resalelens.operators.joins import known_size
 from resalelens.schemas import ARRIVAL
 
 CONDITION_USED, CONDITION_NEW = "used", "new"
@@ -166,13 +167,13 @@ def price_rank(listings: DataFrame, top: int = 1) -> DataFrame:
 def with_subcategory_mean(listings: DataFrame) -> DataFrame:
     """Attach each row's subcategory mean (itself included) as exact sum and count.
 
-    Aggregate, then join back null-safely on the slug: only one row per slug is shuffled,
-    and adaptive execution broadcasts the aggregate when its measured size is small. A
-    window over the slug would shuffle and sort every row on a few skewed keys instead.
+    The totals per slug are computed first and joined back null-safely: only one row per slug
+    is shuffled, and listings stay where they are. A window over the slug would shuffle and sort
+    every row on a few skewed keys instead.
     """
-    stats = (listings.groupBy("subcategory")
-             .agg(F.sum(cents("price")).alias("_sum"), F.count("price").alias("_cnt"))
-             .withColumnRenamed("subcategory", "_slug"))
+    stats = known_size(listings.groupBy("subcategory")
+                       .agg(F.sum(cents("price")).alias("_sum"), F.count("price").alias("_cnt"))
+                       .withColumnRenamed("subcategory", "_slug"))
     joined = listings.join(stats, listings["subcategory"].eqNullSafe(stats["_slug"]), "inner").drop("_slug")
     # The shared terms in 64-bit arithmetic (NULL where they would overflow), computed once
     # as columns so each output expression stays small enough for the JIT compiler.

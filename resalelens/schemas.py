@@ -81,38 +81,17 @@ TABLE_SCHEMAS = {
     "export_lines": EXPORT_LINES,
 }
 
-# A search response body. Nodes stay JSON text, so an empty object can be told apart from a
-# node with only unknown keys, and a mistyped node field cannot spoil the whole page.
+# A search response body. The edges stay a VARIANT, which keeps text and objects apart: an odd
+# element or a mistyped node field cannot spoil the whole page.
 CORRUPT_RECORD = "_corrupt_record"
 RESPONSE_BODY = T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("search", T.StructType([
             T.StructField("products", T.StructType([
-                T.StructField("edges", T.ArrayType(T.StructType([
-                    T.StructField("node", T.StringType()),
-                ]))),
+                T.StructField("edges", T.VariantType()),
             ])),
         ])),
     ])),
     T.StructField(CORRUPT_RECORD, T.StringType()),
 ])
 
-
-def _struct(**fields):
-    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
-
-
-# A product node. Prices are read as text: Spark's JSON decimal reader would take the text
-# "123,45" for 12345, while the collectors treat any price that is not a number as 0.
-PRODUCT_NODE = _struct(
-    id=T.StringType(),
-    title=_struct(name=T.StringType()),
-    brand=_struct(displayable_name=T.StringType()),
-    price=_struct(original=T.StringType(), current=T.StringType()),
-    size=_struct(name=T.StringType()),
-    shipping=_struct(free=T.BooleanType()),
-    used=T.BooleanType(),
-    store=_struct(displayable=_struct(name=T.StringType()), path=T.StringType()),
-    categories=_struct(sub_category=_struct(slug=T.StringType())),
-    tags=T.ArrayType(_struct(text=T.StringType())),
-)

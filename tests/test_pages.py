@@ -1,8 +1,12 @@
+import datetime as dt
+import json
+
 import duckdb
 import pytest
 
 from resalelens.operators import flatten as FL
 from resalelens.operators import pages as P
+from resalelens.schemas import SEARCH_PAGES
 from resalelens.sources.tables import read_search_pages, table_path
 
 from . import brute_pages as B
@@ -63,3 +67,16 @@ def test_text_behind_the_object_is_malformed(spark):
     bodies = [(good, P.OK), (good + " \n", P.OK), (good + "<html>", P.MALFORMED), (good + "]", P.MALFORMED), (good + "," + good, P.MALFORMED), ("[1]", P.MALFORMED)]
     pages = spark.createDataFrame([(k, 200, b, want) for k, (b, want) in enumerate(bodies)], "fetch_id int, status int, body string, want string")
     assert P.classify_landings(pages).where("outcome != want").collect() == []
+
+
+def test_odd_elements_leave_the_rest_of_a_page(spark):
+    """A made-up page: text, numbers and nulls among the edges, text as a node, mixed tags and prices in quotes."""
+    node = {"id": 7, "price": {"original": "12.5", "current": 60.055}, "tags": [{"text": "new"}, "b", 3], "title": {"name": "t"}}
+    edges = ["text", {"node": node}, None, 5, {"node": "{x}"}, {"node": {}}, {"node": {"tags": ["b", {"text": "late"}], "price": {"current": True}}}, {"node": [1]}]
+    body = json.dumps({"data": {"search": {"products": {"edges": edges}}}})
+    page = {"fetch_id": 1, "run_id": 1, "category": "c", "category_ord": 0, "page": 0, "status": 200, "body": body, "fetched_at": dt.datetime(2026, 1, 1)}
+    pages = spark.createDataFrame([page, page], SEARCH_PAGES)
+    assert [r["n_edges"] for r in P.accepted_pages(pages).collect()] == [8]
+    got = _rows(FL.flatten_page_nodes(pages))
+    assert sorted(map(_key, got)) == sorted(map(_key, B.flatten([page])))
+    assert sorted((r["pos"], str(r["list_price"]), str(r["price"]), r["tag"]) for r in got) == [(1, "0.00", "60.06", "new"), (6, "0.00", "0.00", "")]

@@ -75,3 +75,19 @@ def test_no_row_pairing_joins(spark, data_root, query):
     """Market-wide figures arrive as scalar subqueries; no join pairs rows without a key."""
     plan = _plan(query(spark, f"{data_root}/sf0.01"))
     assert not any(node in plan for node in PAIRING_NODES)
+
+
+@pytest.mark.parametrize("query", [q.price_gaps, q.price_opportunities, q.price_opportunities_per_subcategory])
+def test_group_means_do_not_shuffle_listings(spark, data_root, query):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(query(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_page_bodies_are_not_shuffled(spark, data_root):
+    plan = _plan(q.flatten_page_nodes_query(spark, f"{data_root}/sf0.01"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
