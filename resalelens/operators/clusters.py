@@ -1,16 +1,17 @@
 """Relisted items: listing ids one store has put up more than once under the same title.
 
 Ids and (store, normalised title) groups form a bipartite graph; clusters are its
-connected components. Labels propagate by alternating min-aggregates (id -> group ->
-id) until no label changes, so a group is never expanded into all pairs of its ids.
-Lineage is cut with a checkpoint in the shared checkpoint folder each round.
+connected components. Every id links to the smallest id of its group, so a group is never
+expanded into all pairs of its ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalelens.operators.components import connected_components
 from resalelens.session import checkpoint_dir
 
+
 def relist_links(listings: DataFrame) -> DataFrame:
     """Distinct (listing_id, group) memberships; a group is a store and a non-empty title."""
     title = F.lower(F.regexp_replace(F.col("title"), r"^\s+|\s+$", ""))
@@ -20,37 +21,11 @@ def relist_links(listings: DataFrame) -> DataFrame:
             .distinct())
 
 
-def shared_links(links: DataFrame) -> DataFrame:
-    """Memberships of groups holding two or more ids; a group of one links nothing."""
-    shared = links.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    return links.join(shared, "grp", "left_semi")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Component label (smallest listing_id) of every id in `links` (listing_id, grp)."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    links = shared_links(links).checkpoint()
-    labels = links.select("listing_id").distinct().withColumn("label", F.col("listing_id"))
-    while True:
-        group_min = (links.join(labels, "listing_id").groupBy("grp").agg(F.min("label").alias("glabel")))
-        proposed = (links.join(group_min, "grp").groupBy("listing_id").agg(F.min("glabel").alias("new_label")))
-        updated = (labels.join(proposed, "listing_id", "left")
-                   .select("listing_id", "label",
-                           F.least(F.col("label"), F.coalesce("new_label", F.col("label"))).alias("new")))
-        # Checkpoint every round: each round reads the labels twice, and a reliable
-        # checkpoint both cuts lineage and survives the loss of an executor.
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("listing_id", F.col("new").alias("label"))
-        if changed == 0:
-            return labels
-
-
 def relisted_item_clusters(listings: DataFrame) -> DataFrame:
     """Ids in components of two or more ids, with the component's smallest id and size."""
-    comp = connected_components(relist_links(listings))
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (comp.join(sizes, "label").where(F.col("cluster_size") >= 2)
-            .select("listing_id", F.col("label").alias("cluster_id"), "cluster_size"))
-
+    checkpoint_dir(listings.sparkSession)
+    links = relist_links(listings)
+    lowest = links.groupBy("grp").agg(F.min("listing_id").alias("lowest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    comp = connected_components(links.join(lowest, "grp"), "listing_id", "lowest")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("listing_id"), F.col("component").alias("cluster_id"), "cluster_size")
