@@ -3,7 +3,9 @@
 A page is cut into blocks of text at its block-level tags. The first pass decides blocks by
 where they stand (menus, adverts, comments and the like are out), by link density, length and
 stop-word density. Short blocks say too little; in the second pass they take the label of the
-nearest decided block, one in the same container before any other.
+nearest decided block, one in the same container before any other. Stop words only count on pages
+whose long blocks have some: a page in another language goes by length and links. Where nothing was
+found to be article text, as on a very short page, all text stays that stands in no menu or the like.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +51,7 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 SHORT, LONG = 70, 200
 MOST_LINKED, FEW_STOP, MANY_STOP = 0.5, 0.1, 0.25
+LINK_LIST = 3  # links in a row that are no part of an article
 
 
 @dataclass
@@ -67,16 +71,24 @@ class Block:
     main: bool  # inside an article
     side: bool  # inside a menu, advert or the like
 
-    def verdict(self) -> bool | None:
-        """First pass: article text, none, or undecided."""
-        if self.side or self.linked > MOST_LINKED * len(self.text):
+    @property
+    def is_link(self) -> bool:
+        return self.linked > MOST_LINKED * len(self.text)
+
+    def density(self) -> float:
+        """Share of stop words."""
+        words = self.text.lower().split()
+        return sum(w in STOP_WORDS for w in words) / len(words)
+
+    def verdict(self, by_words: bool) -> bool | None:
+        """First pass: article text, none, or undecided. `by_words` tells whether stop words say something here."""
+        if self.side or self.is_link and not self.main:
             return False
-        if len(self.text) < SHORT:
+        if self.is_link or len(self.text) < SHORT:  # an article's headline may be a link
             return None
         if self.main:
             return True
-        words = self.text.lower().split()
-        density = sum(w in STOP_WORDS for w in words) / len(words)
+        density = self.density() if by_words else MANY_STOP
         if density >= MANY_STOP and len(self.text) >= LONG:
             return True
         return False if density < FEW_STOP else None
@@ -146,7 +158,13 @@ def page_blocks(page: str) -> list[Block]:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by empty lines."""
     blocks = page_blocks(page or "")
-    first = [b.verdict() for b in blocks]
+    prose = [b.density() for b in blocks if not b.side and not b.is_link and len(b.text) >= LONG]
+    first = [b.verdict(max(prose, default=0) >= FEW_STOP) for b in blocks]
+    for is_list, run in groupby(range(len(blocks)), lambda i: blocks[i].is_link):
+        run = list(run)
+        if is_list and len(run) >= LINK_LIST:
+            for i in run:
+                first[i] = False
     decided = [i for i, v in enumerate(first) if v is not None]
     by_place: dict[int, list[int]] = {}
     for i in decided:
@@ -159,6 +177,8 @@ def main_text(page: str | None) -> str:
             near = by_place.get(b.place) or decided
             v = bool(near) and first[nearest(near, i)]
         final.append(v)
+    if not any(final):
+        final = [not b.side and not b.is_link for b in blocks]
     return "\n\n".join(b.text for b, v in zip(blocks, final) if v)
 
 
