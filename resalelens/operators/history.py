@@ -6,6 +6,9 @@ that run. Reducing to sightings first (a partial aggregate) bounds every later p
 window by the number of runs, however often a listing repeats inside one run.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from resalelens.functions.numeric import cents, exact_ratio
 from resalelens.functions.timeparts import utc_month
 from resalelens.functions.numeric import exact_mean
 from resalelens.operators.dedup import first_by
+from resalelens.schemas import ARRIVAL
 
 TRACKED = ("title", "brand", "list_price", "price", "has_discount", "size", "free_shipping", "is_used",
            "subcategory")
@@ -75,33 +79,28 @@ def new_listings_per_run(listings: DataFrame, runs: DataFrame) -> DataFrame:
                     F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new")))
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
+def mark_versions(sights: DataFrame) -> DataFrame:
+    """Sightings with the version they belong to, whether they open it, and when the next version starts.
 
-def version_history(sights: DataFrame) -> DataFrame:
-    """Versions of each listing from its sightings: a new version whenever the tracked
-    attributes differ from the previous sighting's (NULL equals NULL)."""
+    A new version starts whenever the tracked attributes differ from the previous sighting's (NULL
+    equals NULL).
+    """
     w = Window.partitionBy("listing_id").orderBy(*run_order())
-    prev = {c: F.lag(c).over(w) for c in TRACKED}
-    unchanged = None
-    for c in TRACKED:
-        term = _same(F.col(c), prev[c])
-        unchanged = term if unchanged is None else unchanged & term
-    marked = sights.withColumn("_is_first", F.row_number().over(w) == 1)
-    marked = marked.withColumn("_starts", F.col("_is_first") | ~unchanged)
-    marked = marked.withColumn("version", F.sum(F.col("_starts").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    starts = marked.where(F.col("_starts"))
-    wv = Window.partitionBy("listing_id").orderBy("version")
-    return (starts.withColumn("valid_to", F.lead("started_at").over(wv))
-            .select("listing_id", "version", F.col("run_id").alias("from_run_id"),
-                    F.col("started_at").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), *TRACKED))
+    later = Window.partitionBy("listing_id").orderBy(*[c.desc() for c in run_order()]).rowsBetween(Window.unboundedPreceding, -1)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in TRACKED])
+    return (sights.withColumn("opens", (F.row_number().over(w) == 1) | ~same)
+            .withColumn("version", F.count_if("opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+            .withColumn("valid_to", F.min(F.when(F.col("opens"), F.col("started_at"))).over(later)))
+
+
+def opened_versions(marked: DataFrame) -> DataFrame:
+    """One row per version, from the sighting that opens it."""
+    return marked.where("opens").select("listing_id", "version", F.col("run_id").alias("from_run_id"), F.col("started_at").alias("valid_from"),
+                                        "valid_to", F.col("valid_to").isNull().alias("is_current"), *TRACKED)
 
 
 def listing_version_history(listings: DataFrame, runs: DataFrame) -> DataFrame:
-    return version_history(sightings(listings, runs))
+    return opened_versions(mark_versions(sightings(listings, runs)))
 
 
 LATEST_COLUMNS = ("listing_id", "title", "brand", "list_price", "price", "discount_pct", "has_discount",
@@ -110,21 +109,15 @@ LATEST_COLUMNS = ("listing_id", "title", "brand", "list_price", "price", "discou
 
 
 def merge_latest(state: DataFrame) -> DataFrame:
-    """Fold rows of the latest-state shape (plus started_at of their run) by listing id.
+    """Fold rows of the latest-state shape by listing id.
 
-    The fold is associative and idempotent (latest run wins, earliest first_seen_at is
-    kept), so merging runs one by one, in batches, or twice gives the same table.
+    The fold is associative and idempotent (the first row of the latest run wins, the earliest
+    first_seen_at is kept), so merging runs one by one, in parts, or twice gives the same table.
     """
-    rest = [c for c in LATEST_COLUMNS if c not in ("listing_id", "first_seen_at", "run_id")]
-    folded = state.groupBy("listing_id").agg(
-        F.max(F.struct("started_at", "run_id", *[c for c in rest if c != "started_at"])).alias("_last"),
-        F.min("first_seen_at").alias("first_seen_at"))
-    return folded.select(
-        "listing_id", *[F.col("_last")[c].alias(c) for c in LATEST_COLUMNS
-                        if c not in ("listing_id", "first_seen_at", "last_seen_at", "run_id")],
-        F.col("_last.run_id").alias("run_id"), "first_seen_at",
-        F.col("_last.started_at").alias("last_seen_at"),
-        F.col("_last.started_at").alias("started_at")).select(*LATEST_COLUMNS, "started_at")
+    row = F.struct(*[c for c in state.columns if c not in ("listing_id", "first_seen_at")]).alias("row")
+    at = F.struct("last_seen_at", "run_id", *[-F.col(c) for c in ARRIVAL[1:]])
+    return (state.groupBy("listing_id").agg(F.max(F.struct(at, row))["row"].alias("last"), F.min("first_seen_at").alias("first_seen_at"))
+            .select("listing_id", "last.*", "first_seen_at").select(*state.columns))
 
 
 def latest_listings(listings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -135,7 +128,7 @@ def latest_listings(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def latest_state(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Sightings in the shape that `merge_latest` folds."""
     return (sightings(listings, runs).withColumn("first_seen_at", F.col("started_at")).withColumn("last_seen_at", F.col("started_at"))
-            .select(*LATEST_COLUMNS, "started_at"))
+            .select(*LATEST_COLUMNS, *ARRIVAL[1:]))
 
 
 def subcategory_price_trend_monthly(listings: DataFrame, runs: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ that later steps read again is written once and read back, so the plan behind it
 `source` names where the data come from; results of different sources are kept apart.
 """
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resalelens.operators import collection, pages, reports
-from resalelens.operators.dedup import first_by
+from resalelens.operators import cleaning, collection, dashboard, pages, reports
+from resalelens.operators.dedup import dedup_listings, first_by
 from resalelens.operators.flatten import BUILT_COLUMNS, build_listings, flatten_page_nodes
+from resalelens.operators.sharing import shareable_listings
 from resalelens.schemas import ARRIVAL, LISTING_ROWS
-from resalelens.sinks.csv_export import publish_export
+from resalelens.sinks.csv_export import publish_export, publish_shared
 from resalelens.sinks.tables import merge, publish
 from resalelens.sources import exports
 
@@ -84,10 +86,14 @@ SEVEN_REPORTS = (
 def report_suite_job(listings: DataFrame, source: str = "") -> DataFrame:
     """Publish one version of the listing table, run the seven reports over it, store each
     report as its own table and return (report, n_rows)."""
-    table = publish_listing_table(listings, source=source)
+    return store_reports(publish_listing_table(listings, source=source), "report", source)
+
+
+def store_reports(table: DataFrame, prefix: str, source: str = "") -> DataFrame:
+    """Store each of the seven reports over a stored table as `prefix`_name; returns (report, n_rows)."""
     counts = []
     for name, report in SEVEN_REPORTS:
-        stored = publish(report(table), f"report_{name}", source=source)
+        stored = publish(report(table), f"{prefix}_{name}", source=source)
         counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
@@ -95,6 +101,30 @@ def report_suite_job(listings: DataFrame, source: str = "") -> DataFrame:
     return out.select("report", F.col("n_rows").cast("bigint"))
 
 
+def collect_to_dashboard_job(landed_pages: DataFrame, source: str = "") -> DataFrame:
+    """The whole project in one run: landed pages to stored listings, CSV export, closing report, the seven
+    reports and the data of the dashboard's charts, which it returns. All of them describe the same
+    stored listings, and replace those of the run before."""
+    listings = collect_to_csv_job(landed_pages, source=source).listings
+    store_reports(listings, "dashboard", source)
+    return publish(dashboard.chart_data(listings), "dashboard_charts", source=source)
+
+
+def clean_listing_table_job(listings: DataFrame, source: str = "") -> DataFrame:
+    """Store the repaired listings as `clean_listings`, and rows without a usable price as `unpriced_listings`."""
+    publish(cleaning.unpriced_listings(listings), "unpriced_listings", source=source)
+    return publish(cleaning.clean_listings(listings), "clean_listings", source=source)
+
+
+def share_listings_job(listings: DataFrame, secret: str | None = None, source: str = "") -> DataFrame:
+    """Write the listings without their sellers as a CSV file set for publication; returns the rows.
+
+    Keys stay the same from one export to the next only if `secret` does. Without one, each run draws its own.
+    """
+    shared = shareable_listings(dedup_listings(listings), secret or secrets.token_hex(32))
+    return publish_shared(shared, "shareable_listings", source)
+
+
 def load_listing_exports_job(export_lines: DataFrame, source: str = "") -> tuple[DataFrame, DataFrame]:
     """Parse exported CSV lines. Rejected lines are stored as `rejected_export_lines`, and files whose
     header is not that of their layout as `export_header_faults`. Returns the parsed rows and the

@@ -7,8 +7,8 @@ the query's DataFrame. Jobs that store results write under the shared work folde
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalelens.operators import (approx, clusters, collection, dynamics, fair_price, history, market, offers, pages,
-                                  quality, reports)
+from resalelens.operators import (approx, clusters, collection, dashboard, discounts, dynamics, fair_price, history, market,
+                                  offers, pages, quality, reports)
 from resalelens.operators.dedup import dedup_listings
 from resalelens.operators.flatten import build_listings, flatten_page_nodes
 from resalelens.plans import jobs
@@ -324,14 +324,12 @@ def new_listings_per_run(spark, data_dir):
 
 def listing_version_history(spark, data_dir):
     from resalelens.plans import stores
-    return stores.merge_runs_into_history(_listings(spark, data_dir), read_collect_runs(spark, data_dir),
-                                          stores.store_base(spark, "listing_history", data_dir))
+    return stores.merge_runs_into_history(_listings(spark, data_dir), read_collect_runs(spark, data_dir), data_dir)
 
 
 def merge_latest_listings(spark, data_dir):
     from resalelens.plans import stores
-    return stores.merge_runs_into_latest(_listings(spark, data_dir), read_collect_runs(spark, data_dir),
-                                         stores.store_base(spark, "latest_listings", data_dir))
+    return stores.merge_runs_into_latest(_listings(spark, data_dir), read_collect_runs(spark, data_dir), data_dir)
 
 
 def subcategory_price_trend_monthly(spark, data_dir):
@@ -360,6 +358,35 @@ def item_price_comparison(spark, data_dir):
     return offers.item_price_comparison(_latest(spark, data_dir))
 
 
+# Discounts put to the test.
+
+def verified_discounts(spark, data_dir):
+    return discounts.verified_discounts(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+def deal_score_backtest(spark, data_dir):
+    return discounts.deal_score_backtest(_listings(spark, data_dir), read_collect_runs(spark, data_dir))
+
+
+# Cleaned, shared and charted listings.
+
+def clean_listing_table(spark, data_dir):
+    return jobs.clean_listing_table_job(_listings(spark, data_dir), data_dir)
+
+
+def publish_shareable_listings(spark, data_dir):
+    return jobs.share_listings_job(_listings(spark, data_dir), source=data_dir)
+
+
+def collect_to_dashboard(spark, data_dir):
+    return jobs.collect_to_dashboard_job(_pages(spark, data_dir), data_dir)
+
+
+def dashboard_filter_cube(spark, data_dir):
+    from resalelens.sinks.tables import publish
+    return publish(dashboard.filter_cube(dedup_listings(_listings(spark, data_dir))), "dashboard_filter_cube", source=data_dir)
+
+
 # Graph and model.
 
 def relisted_item_clusters(spark, data_dir):

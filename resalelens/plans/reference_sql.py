@@ -380,3 +380,43 @@ WITH s AS {_SIGHTINGS}, latest AS (SELECT arg_max(run_id, (started_at, run_id))
                   (SELECT count(*) FROM d x WHERE x.category = d.category AND x.has_discount IS NOT DISTINCT FROM d.has_discount AND x.day >= d.day) AS n_at_risk
            FROM d GROUP BY ALL)
 SELECT *, product(1 - n_left / n_at_risk) OVER (PARTITION BY category, has_discount ORDER BY day) AS survival FROM e WHERE n_left > 0"""
+
+# Earlier prices by a join of every sighting with all earlier ones.
+VERIFIED_DISCOUNTS_SQL = f"""
+WITH s AS MATERIALIZED {_SIGHTINGS},
+     d AS (SELECT a.listing_id, a.run_id, a.list_price, a.price, a.discount_pct, count(b.price) AS n_earlier, min(b.price) AS lowest_before,
+                  bool_or(b.price >= a.list_price) AS was_full_price
+           FROM s a LEFT JOIN s b ON a.listing_id = b.listing_id AND (b.started_at, b.run_id) < (a.started_at, a.run_id)
+           WHERE a.has_discount AND a.price IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN lowest_before > 0 THEN {_round_ratio(f"({_cents('lowest_before')} - {_cents('price')}) * 100", _cents('lowest_before'), 1)} END AS real_discount_pct
+FROM d"""
+
+# The share of won comparisons by a join of all pairs of deals.
+DEAL_SCORE_BACKTEST_SQL = f"""
+WITH s AS MATERIALIZED {_SIGHTINGS}, latest AS (SELECT arg_max(run_id, (started_at, run_id)) AS run_id FROM s),
+     ends AS (SELECT listing_id, max((started_at, run_id)) AS last FROM s GROUP BY 1),
+     d AS MATERIALIZED (SELECT category, run_id, {_SCORE} AS score, (started_at, run_id) = last AS gone FROM s JOIN ends USING (listing_id)
+           WHERE has_discount AND discount_pct IS NOT NULL AND run_id <> (SELECT run_id FROM latest)),
+     p AS (SELECT a.category, avg(CASE WHEN a.score > b.score THEN 1 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS score_auc
+           FROM d a JOIN d b ON a.category = b.category AND a.run_id = b.run_id AND a.gone AND NOT b.gone GROUP BY 1)
+SELECT d.category, count(*) FILTER (WHERE gone) AS n_left, count(*) FILTER (WHERE NOT gone) AS n_stayed, any_value(score_auc) AS score_auc
+FROM d LEFT JOIN p ON d.category = p.category GROUP BY 1"""
+
+DASHBOARD_FILTER_CUBE_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(brand) = 0 THEN 'brand' END,
+                 CASE WHEN grouping(is_used) = 0 THEN 'is_used' END, CASE WHEN grouping(has_discount) = 0 THEN 'has_discount' END) AS filters,
+       category, brand, is_used, has_discount, count(*) AS n_listings, count(DISTINCT store_path) AS n_stores, {_mean('price')} AS avg_price,
+       {_round_ratio("quantile_disc(c, 0.5) - quantile_disc(-c, 0.5)", "200", 2)} AS median_price,
+       {_DISCOUNTED_MEAN} AS avg_discount_pct
+FROM (SELECT *, CAST(price * 100 AS BIGINT) AS c FROM {_DEDUPED}) GROUP BY CUBE (category, brand, is_used, has_discount)"""
+
+CLEAN_LISTING_TABLE_SQL = f"""
+WITH r AS (SELECT * REPLACE (CASE WHEN coalesce(lower(trim(brand, ' ')), '') IN ('', 'sem marca') THEN 'sem marca' ELSE trim(brand, ' ') END AS brand)
+           FROM (SELECT DISTINCT * FROM listing_rows) WHERE price > 0),
+     b AS (SELECT lower(brand) AS k, brand AS spelling FROM r GROUP BY lower(brand), brand
+           QUALIFY row_number() OVER (PARTITION BY lower(brand) ORDER BY count(*) DESC, brand) = 1)
+SELECT listing_id, coalesce(trim(title, ' '), '') AS title, spelling AS brand, list_price, price,
+       CASE WHEN list_price > 0 THEN {_round_ratio(f"({_cents('list_price')} - {_cents('price')}) * 100", _cents('list_price'), 1)} ELSE 0 END AS discount_pct,
+       price < list_price AS has_discount, coalesce(trim(size, ' '), '') AS size, free_shipping, coalesce(is_used, true) AS is_used, seller, store_path,
+       coalesce(lower(trim(subcategory, ' ')), '') AS subcategory, category, tag, run_id, category_ord, page, pos
+FROM r JOIN b ON lower(r.brand) = b.k"""

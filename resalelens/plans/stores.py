@@ -1,18 +1,16 @@
 """Tables kept up to date by merging runs into them.
 
-A store is a folder of immutable versions; a merge reads the current version, folds in
-the new rows and writes the next version. The folds are associative and idempotent, so
-merging runs one at a time, in batches, or twice yields the same table.
+The folds are associative and idempotent, so merging runs one at a time, in parts, or twice yields
+the same table. A merge rewrites only the buckets of the listings that it brings.
 """
 
-import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from resalelens.operators import history
-from resalelens.session import work_dir
+from resalelens.sinks.tables import merge_buckets
 
 _VERSION_PREFIX = "v-"
 
@@ -40,44 +38,19 @@ def next_version(base: str) -> str:
     return f"{base.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def store_base(spark: SparkSession, name: str, source: str) -> str:
-    """The folder of the store `name` for listings collected from `source`; sources never mix."""
-    return work_dir(spark, "stores", name, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, source: str = "") -> DataFrame:
+    """Upsert the sightings of listing rows into the table `latest_listings` by listing id."""
+    state = history.latest_state(listings, runs)
+    return merge_buckets(state, "latest_listings", "listing_id", history.merge_latest, source).select(*history.LATEST_COLUMNS)
 
 
-def merge_into_latest(latest_rows: DataFrame, base: str) -> DataFrame:
-    """Fold rows of the latest-state shape into the store at base; returns the new version."""
-    spark = latest_rows.sparkSession
-    cur = current_version(spark, base)
-    rows = latest_rows
-    if cur is not None:
-        rows = spark.read.schema(latest_rows.schema).parquet(cur).unionByName(latest_rows)
-    path = next_version(base)
-    history.merge_latest(rows).write.parquet(path)
-    return spark.read.parquet(path).select(*history.LATEST_COLUMNS)
+def merge_runs_into_history(listings: DataFrame, runs: DataFrame, source: str = "") -> DataFrame:
+    """Merge runs into the stored sightings (`listing_sightings`) and return the versions they imply.
 
-
-def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:
-    """Upsert the sightings of listing rows into the latest-listing store by listing id."""
-    return merge_into_latest(history.latest_state(listings, runs), base)
-
-
-def merge_runs_into_history(listings: DataFrame, runs: DataFrame, base: str) -> DataFrame:
-    """Merge runs into the stored sightings, then write the version history they imply.
-
-    Sightings are keyed by (listing_id, run_id), so merging a run twice changes nothing,
-    and the history follows from all sightings in run order, however they arrived.
+    Each sighting is stored with its version, so a version is closed in the merge that brings its
+    successor. Sightings are keyed by listing and run: merging a run twice, or late, changes nothing else.
     """
-    spark = listings.sparkSession
-    new = history.sightings(listings, runs)
-    cur = current_version(spark, base + "/sightings")
-    allsights = new
-    if cur is not None:
-        allsights = spark.read.schema(new.schema).parquet(cur).unionByName(new)
-    merged = history.first_by_key(allsights)
-    s_path = next_version(base + "/sightings")
-    merged.write.parquet(s_path)
-    sights = spark.read.schema(new.schema).parquet(s_path)
-    h_path = next_version(base + "/versions")
-    history.version_history(sights).write.parquet(h_path)
-    return spark.read.parquet(h_path)
+    def fold(sights: DataFrame) -> DataFrame:
+        return history.mark_versions(history.first_by_key(sights))
+
+    return history.opened_versions(merge_buckets(history.sightings(listings, runs), "listing_sightings", "listing_id", fold, source))

@@ -96,6 +96,22 @@ def publish_export(df: DataFrame, name: str, layout: str = "script", source: str
     return replace(df.sparkSession, folder_of(df.sparkSession, "exports", name, source), write), lines
 
 
+def publish_shared(df: DataFrame, name: str, source: str = "") -> DataFrame:
+    """Write `df` as ';'-separated CSV with a header under a lasting name and return the written rows.
+
+    Quotes are doubled; an empty text is written as "" and NULL as nothing, so both survive.
+    """
+    layout = dict(sep=SEPARATOR, header=True, quote='"', escape='"', encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+    def write(folder: str) -> dict:
+        df.write.csv(folder, emptyValue='""', nullValue="", **layout)
+        return {"layout": "shared"}
+
+    folder = replace(df.sparkSession, folder_of(df.sparkSession, "exports", name, source), write)
+    # with a null value of "", Spark would read "" as NULL as well
+    return df.sparkSession.read.schema(df.schema).csv(folder, multiLine=True, emptyValue="", nullValue="\0", **layout)
+
+
 def current_export(spark: SparkSession, name: str, source: str = "") -> str | None:
     """The folder with the files of the current export of that name."""
     base = folder_of(spark, "exports", name, source)

@@ -1,6 +1,6 @@
 """Stored tables that SQL reads by name, in this session and in later ones.
 
-`publish` replaces a table and `merge` folds new rows into it. A later session calls `open_tables`
+`publish` replaces a table; `merge` and `merge_buckets` fold new rows into it. A later session calls `open_tables`
 once for the source and then queries the names with SQL.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from resalelens.sinks.names import Overtaken, current, folder_of, names_in, replace, switch
 
+_BUCKET = "_bucket"
+
 
 def _write(df: DataFrame, folder: str, partition_by: Sequence[str], schema: StructType) -> dict:
     """Partition columns are text and stored behind a mark, as a folder name can't tell '' from NULL."""
@@ -22,9 +24,14 @@ def _write(df: DataFrame, folder: str, partition_by: Sequence[str], schema: Stru
     return {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
 
 
+def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def _open(spark: SparkSession, base: str, name: str, entry: dict) -> DataFrame:
     schema, marked = StructType.fromJson(entry["schema"]), entry["partition_by"]
-    rows = spark.read.schema(schema).parquet(f"{base}/{entry['folder']}")
+    folders = entry["buckets"].values() if "buckets" in entry else [entry["folder"]]
+    rows = _read(spark, schema, [f"{base}/{f}" for f in folders])
     rows.select(*[F.substring(c, 2, 2**31 - 1).alias(c) if c in marked else F.col(c) for c in schema.fieldNames()]).createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -58,6 +65,34 @@ def merge(new: DataFrame, name: str, fold: Callable[[DataFrame], DataFrame], sou
             continue
 
 
+def merge_buckets(new: DataFrame, name: str, key: str, fold: Callable[[DataFrame], DataFrame], source: str = "", buckets: int = 64) -> DataFrame:
+    """As `merge`, for large tables and small batches: only what shares a bucket with the new rows is read and written.
+
+    Rows go to buckets by the hash of `key`, and `fold` must treat every key by itself. The number of
+    buckets is set when the table is first written: take one that keeps a bucket within a task's memory.
+    """
+    spark, base = new.sparkSession, folder_of(new.sparkSession, "tables", name, source)
+    while True:
+        number, entry = current(spark, base)
+        held, count = ({}, buckets) if entry is None else (entry["buckets"], entry["bucket_count"])
+        bucket = F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+        rows, touched = new, set()
+        if held:
+            touched = {str(r[0]) for r in new.select(bucket).distinct().collect()}
+            old = _read(spark, StructType.fromJson(entry["schema"]), [f"{base}/{held[b]}" for b in sorted(touched & held.keys())])
+            rows = old.select(*new.columns).unionByName(new)
+        folder, folded = uuid.uuid4().hex, fold(rows)
+        folded.withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{base}/{folder}")
+        written = {f.split("=")[1]: f"{folder}/{f}" for f in names_in(spark, f"{base}/{folder}") if f.startswith(_BUCKET)}
+        entry = {"schema": folded.schema.jsonValue(), "partition_by": [], "bucket_count": count,
+                 "buckets": {b: f for b, f in held.items() if b not in touched} | written}
+        try:
+            switch(spark, base, entry, number)
+            return stored_table(spark, name, source)
+        except Overtaken:
+            continue
+
+
 def stored_table(spark: SparkSession, name: str, source: str = "") -> DataFrame:
     """The current version of a stored table, also registered for SQL under its name."""
     base = folder_of(spark, "tables", name, source)

@@ -1,9 +1,12 @@
 """Tables merged run by run: batches, repeats and order of merging do not change them."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from resalelens.operators import history
 from resalelens.plans import stores
+from resalelens.sinks import names
 from resalelens.sources.tables import read_collect_runs, read_listing_rows
 
 
@@ -46,6 +49,23 @@ def test_version_history_merge_in_batches_and_twice(spark, data_dir, tmp_path):
     assert per.where((F.col("c") != 1) | (F.col("v") != F.col("n"))).count() == 0
 
 
+def test_a_small_batch_leaves_other_buckets_unwritten(spark, data_dir, tmp_path):
+    runs, listings, _, late = _split_runs(spark, data_dir)
+    source, one = str(tmp_path), late.where("listing_id is not null").limit(1)
+    base = names.folder_of(spark, "tables", "latest_listings", source)
+    for some in (listings, late.join(one.select("listing_id"), "listing_id", "left_semi")):
+        stores.merge_runs_into_latest(some, runs, source)
+    old, new = (json.load(open(f"{base}/versions/{n:012d}".removeprefix("file:")))["buckets"] for n in (1, 2))
+    assert old.keys() == new.keys() and len(old) > 1 and sum(old[b] != new[b] for b in old) <= 1
+
+
+def test_one_run_merged_in_parts_keeps_its_first_row(spark, data_dir, tmp_path):
+    runs, listings, *_ = _split_runs(spark, data_dir)
+    for part in (1, 0, 2):
+        got = stores.merge_runs_into_latest(listings.where(F.col("pos") % 3 == part), runs, str(tmp_path))
+    assert _rows(got, got.columns) == _rows(history.latest_listings(listings, runs), got.columns)
+
+
 def test_lifetimes_law(spark, data_dir):
     life = history.listing_lifetimes(read_listing_rows(spark, data_dir), read_collect_runs(spark, data_dir))
     assert life.where(F.col("first_seen_at") > F.col("last_seen_at")).count() == 0

@@ -56,6 +56,10 @@ CASES = [
     (q.seller_pricing_advice, R.SELLER_PRICING_ADVICE_SQL),
     (q.item_price_comparison, R.ITEM_PRICE_COMPARISON_SQL),
     (q.time_on_market, R.TIME_ON_MARKET_SQL),
+    (q.verified_discounts, R.VERIFIED_DISCOUNTS_SQL),
+    (q.deal_score_backtest, R.DEAL_SCORE_BACKTEST_SQL),
+    (q.dashboard_filter_cube, R.DASHBOARD_FILTER_CUBE_SQL),
+    (q.clean_listing_table, R.CLEAN_LISTING_TABLE_SQL),
 ]
 
 
