@@ -38,13 +38,13 @@ def next_version(base: str) -> str:
     return f"{base.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, source: str = "") -> DataFrame:
+def merge_runs_into_latest(listings: DataFrame, runs: DataFrame, source: str = "", buckets: int = 16) -> DataFrame:
     """Upsert the sightings of listing rows into the table `latest_listings` by listing id."""
     state = history.latest_state(listings, runs)
-    return merge_buckets(state, "latest_listings", "listing_id", history.merge_latest, source).select(*history.LATEST_COLUMNS)
+    return merge_buckets(state, "latest_listings", "listing_id", history.merge_latest, source, buckets).select(*history.LATEST_COLUMNS)
 
 
-def merge_runs_into_history(listings: DataFrame, runs: DataFrame, source: str = "") -> DataFrame:
+def merge_runs_into_history(listings: DataFrame, runs: DataFrame, source: str = "", buckets: int = 16) -> DataFrame:
     """Merge runs into the stored sightings (`listing_sightings`) and return the versions they imply.
 
     Each sighting is stored with its version, so a version is closed in the merge that brings its
@@ -53,4 +53,4 @@ def merge_runs_into_history(listings: DataFrame, runs: DataFrame, source: str =
     def fold(sights: DataFrame) -> DataFrame:
         return history.mark_versions(history.first_by_key(sights))
 
-    return history.opened_versions(merge_buckets(history.sightings(listings, runs), "listing_sightings", "listing_id", fold, source))
+    return history.opened_versions(merge_buckets(history.sightings(listings, runs), "listing_sightings", "listing_id", fold, source, buckets))

@@ -65,11 +65,12 @@ def merge(new: DataFrame, name: str, fold: Callable[[DataFrame], DataFrame], sou
             continue
 
 
-def merge_buckets(new: DataFrame, name: str, key: str, fold: Callable[[DataFrame], DataFrame], source: str = "", buckets: int = 64) -> DataFrame:
+def merge_buckets(new: DataFrame, name: str, key: str, fold: Callable[[DataFrame], DataFrame], source: str = "", buckets: int = 16) -> DataFrame:
     """As `merge`, for large tables and small batches: only what shares a bucket with the new rows is read and written.
 
     Rows go to buckets by the hash of `key`, and `fold` must treat every key by itself. The number of
-    buckets is set when the table is first written: take one that keeps a bucket within a task's memory.
+    buckets is set when the table is first written: more of them spare small batches more work, and each
+    costs a file. A large bucket is written by several tasks.
     """
     spark, base = new.sparkSession, folder_of(new.sparkSession, "tables", name, source)
     while True:
@@ -82,7 +83,7 @@ def merge_buckets(new: DataFrame, name: str, key: str, fold: Callable[[DataFrame
             old = _read(spark, StructType.fromJson(entry["schema"]), [f"{base}/{held[b]}" for b in sorted(touched & held.keys())])
             rows = old.select(*new.columns).unionByName(new)
         folder, folded = uuid.uuid4().hex, fold(rows)
-        folded.withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{base}/{folder}")
+        folded.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(f"{base}/{folder}")
         written = {f.split("=")[1]: f"{folder}/{f}" for f in names_in(spark, f"{base}/{folder}") if f.startswith(_BUCKET)}
         entry = {"schema": folded.schema.jsonValue(), "partition_by": [], "bucket_count": count,
                  "buckets": {b: f for b, f in held.items() if b not in touched} | written}
