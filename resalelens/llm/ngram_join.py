@@ -7,7 +7,9 @@ have differences, so one piece is equal in both, and its key heads an inverted l
 per single n-gram would be as long as the n-gram is common; a piece is as rare as the text.
 The boundary is the largest size at which enumerating costs less than the lists.
 
-Classes joined by keys form families. Each family is cut into blocks of bounded size; for
+Classes joined by keys form families. Passages that many texts quote can glue unrelated texts
+into one family that outgrows the table, so large families are formed anew by each set's rarest
+n-grams, of which linked sets share one too. Each family is cut into blocks of bounded size; for
 every pair of blocks one task scans the inverted lists of single n-grams, counts overlaps
 exactly and returns a spanning forest of the links, never all pairs.
 """
@@ -33,6 +35,7 @@ LIST_COST = 8  # work of an entry in an inverted list, whose sets must be compar
 UNTOUCHED = 25  # expected equal pieces of two sets at the threshold; none at all has a chance of e**-25
 LEVEL = 1.5
 BLOCK_SHINGLES = 500_000
+BATCH_SHINGLES = 250_000
 MOST_BROADCAST = 1_000_000
 
 
@@ -207,21 +210,69 @@ def block_links(words: int, num: int, den: int):
     return find
 
 
+def with_members(rows: DataFrame, member: DataFrame) -> DataFrame:
+    """The texts of `rows` that stand for a class of `member` (checkpointed), with its columns."""
+    return rows.join(F.broadcast(member) if member.count() <= MOST_BROADCAST else member, "place")
+
+
+def rarest_grams(texts: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """`cls` and `key`: of each set of `texts` (cls, text) the rarest n-grams, one more than a linked set can lack.
+
+    All sets rank n-grams alike, so two linked sets have one of these in common. N-grams of a
+    single set take their places but are left out. A repeated row only adds n-grams.
+    """
+
+    def listed(cls: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(s) for s in sets])
+        columns = [np.repeat(np.array(cls, np.int64), sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["cls", "n", "key"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        for batch in batches:
+            cls, sets, size = [], [], 0
+            for c, s in zip(batch.column("cls").to_pylist(), shingle_sets(batch.column("text"), words)):
+                cls.append(c)
+                sets.append(s)
+                size += len(s)
+                if size >= BATCH_SHINGLES:
+                    yield listed(cls, sets)
+                    cls, sets, size = [], [], 0
+            if sets:
+                yield listed(cls, sets)
+
+    grams = texts.select("cls", "text").mapInArrow(split, "cls bigint, n bigint, key bigint")
+    shared = grams.withColumn("sets", F.expr("count(*) over (partition by key)")).where("sets > 1")
+    rank = F.expr("n - count(*) over (partition by cls) + row_number() over (partition by cls order by sets, key)")
+    return shared.withColumn("rank", rank).where(F.col("rank") <= F.expr(f"n * {den - num} div {den} + 1")).select("cls", "key")
+
+
+def families(keyed: DataFrame) -> DataFrame:
+    """`cls` and `component` of every class that `keyed` (cls, key) joins with another, by one key or a chain of them."""
+    lowest = F.expr("min(cls) over (partition by key)")
+    near = keyed.select("cls", lowest.alias("low")).where("cls != low").distinct()
+    return connected_components(near, "cls", "low").withColumnRenamed("node", "cls")
+
+
+def family_members(rows: DataFrame, signed: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """`cls`, `place` (of one of its texts), `n` and `component` (its family) of every class that may have a link."""
+    first = signed.where("keys is not null").groupBy("cls").agg(F.min("place").alias("place"), F.first("n").alias("n"))
+    member = first.join(families(signed.where("keys is not null").select("cls", F.explode("keys").alias("key"))), "cls").checkpoint()
+    large = F.broadcast(member.groupBy("component").agg(F.sum("n").alias("size")).where(F.col("size") > BLOCK_SHINGLES).select("component"))
+    glued = member.join(large, "component").drop("component").checkpoint()
+    if glued.isEmpty():
+        return member
+    again = glued.join(families(rarest_grams(with_members(rows, glued), words, num, den)), "cls")
+    return member.join(large, "component", "left_anti").unionByName(again).checkpoint()
+
+
 def linked_rows(docs: DataFrame, words: int, num: int, den: int, id_col: str, text_col: str) -> DataFrame:
     """`id`, `place` (a hash of id and text), `n` n-grams and `component` (null for a text without words) of every row."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("place", F.xxhash64("id", "text"))
     signed = signed_sets(rows, words, num, den).checkpoint()
-    keyed = signed.where("keys is not null").select("cls", F.explode("keys").alias("key"))
-    lowest = F.expr("min(cls) over (partition by key)")
-    near = keyed.select("cls", lowest.alias("low")).where("cls != low").distinct()
-    family = connected_components(near, "cls", "low")
-    first = signed.where("keys is not null").groupBy("cls").agg(F.min("place").alias("place"), F.first("n").alias("n"))
-    member = first.join(family.withColumnRenamed("node", "cls"), "cls").checkpoint()
+    member = family_members(rows, signed, words, num, den)
     size = member.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    member = member.join(size, "component").withColumn("block", F.pmod("cls", "blocks"))
-    if member.count() <= MOST_BROADCAST:
-        member = F.broadcast(member)
-    found = rows.join(member, "place")
+    found = with_members(rows, member.join(size, "component").withColumn("block", F.pmod("cls", "blocks")))
     pairs = (found.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      (F.col("block") > F.col("other")).cast("int").alias("side"), "cls", "text"))

@@ -1,9 +1,11 @@
 """The n-gram join against a brute-force comparison of all pairs of small made-up texts."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from resalelens.llm import ngram_join
 from resalelens.llm.ngram_join import Signatures, ngram_components
@@ -57,6 +59,23 @@ def test_components_equal_brute_force(spark, monkeypatch, k, num, den):
     assert sorted(got, key=str) == brute(rows, k, num, den)
 
 
+def test_quoted_passages_glue_no_family(spark, monkeypatch):
+    """Made-up texts of a few shared lines and a line of their own form one large family by keys; only near copies stay in one."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
+    rng, vocabulary = random.Random(3), [f"w{k}" for k in range(5000)]
+    quotes = permutations([rng.choices(vocabulary, k=20) for _ in range(18)], 2)
+    texts = [[*rng.choices(vocabulary, k=20), *a, *b] for a, b in list(quotes)[:300]]
+    texts += [[*texts[k], "more"] for k in range(5)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "id long, text string")
+    rows = docs.withColumn("place", F.xxhash64("id", "text"))
+    signed = ngram_join.signed_sets(rows, 5, 8, 10).checkpoint()
+    keyed = signed.where("keys is not null").select("cls", F.explode("keys").alias("key"))
+    assert ngram_join.families(keyed).count() > 200
+    member = ngram_join.family_members(rows, signed, 5, 8, 10)
+    found = sorted(r["id"] for r in member.join(rows, "place").collect())
+    assert found == [*range(5), *range(300, 305)] and member.select("component").distinct().count() == 5
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(5)
     for num, den in ((9, 10), (8, 10)):
